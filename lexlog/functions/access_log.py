@@ -124,7 +124,7 @@ def utc_day(micros: Column | str) -> Column:
 
 def ntz_micros(ts_ntz: Column | str) -> Column:
     """Microseconds since the epoch of a timestamp without time zone read as UTC."""
-    return F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts_ntz))
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts_ntz))
 
 
 def method_of(parts: Column) -> Column:

@@ -89,7 +89,9 @@ def run_cdn_billing(spark: SparkSession, input_path: str, result_dir: str) -> Da
 
 def write_bill_report(bill: DataFrame, path: str) -> None:
     """Writes the labelled report line of every host, ordered by host."""
-    write_lines(bill_report_line(bill).orderBy("host"), "line", path)
+    # Sorting before formatting keeps the Python formatter out of the range
+    # sampling that plans the sort.
+    write_lines(bill_report_line(bill.orderBy("host")), "line", path)
 
 
 def domain_counts(lines: DataFrame) -> DataFrame:
