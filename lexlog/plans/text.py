@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lexlog.functions.text import byte_length, utf16_key
 from lexlog.operators import words as W
+from lexlog.operators.graph import stationary_rank
 from lexlog.operators.ranking import ranked, ranked_top_k_per_group
 from lexlog.plans import jobs
 from lexlog.plans.reference_sql import utf16_key as sql_utf16, words_of
@@ -203,3 +204,15 @@ def words_of_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 WORDS_OF_LENGTH_JOB_SQL = f"""
 SELECT count(DISTINCT word) AS n_words FROM ({_WORDS}) WHERE strlen(word) IN (3, 5)
 """
+
+
+def word_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, score)``: stationary weight of each word in the adjacent-pair graph.
+
+    Nodes are all words; an edge first -> second weighs the pair's count.
+    Damping 0.85, dangling words spread their weight evenly.
+    """
+    lines = text_lines(spark, tables_dir)
+    nodes = W.tokenize(lines).select(F.col("word").alias("node")).distinct()
+    edges = W.bigram_counts(lines).select(F.col("first").alias("src"), F.col("second").alias("dst"), F.col("n").alias("w"))
+    return stationary_rank(nodes, edges).select(F.col("node").alias("word"), "score")
