@@ -54,6 +54,22 @@ def parse_request_fields(
     return lines.where(F.col(line_col).isNotNull()).select(*cols)
 
 
+def timed_groups(requests: DataFrame, keys: Sequence[Column | str], *aggs: Column) -> DataFrame:
+    """Aggregates requests that have an event time, grouped by time-derived keys.
+
+    Rows without event time land in a group whose time keys are NULL, which
+    is dropped after the aggregation by its count of timed rows. Filtering
+    the raw rows instead would be pushed below the parse and evaluate the
+    event-time expression twice per row.
+    """
+    return (
+        requests.groupBy(*keys)
+        .agg(*aggs, F.count("event_us").alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
+    )
+
+
 def domain_requests(requests: DataFrame) -> DataFrame:
     """Keeps requests whose host is a domain name."""
     return requests.where(A.is_domain("host"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlog.functions.access_log import MICROS_PER_DAY, MICROS_PER_HOUR
+from lexlog.operators.access import timed_groups
 from lexlog.operators.words import tokenize
 
 # Word scripts, checked in this order; a word with none of them (numbers,
@@ -156,7 +157,9 @@ def daily_forecast(requests: DataFrame, last_day: int, min_requests: int) -> Dat
     day's totals.
     """
     day = F.floor(F.col("event_us") / MICROS_PER_DAY).cast("int")
-    daily = requests.groupBy("host", day.alias("day")).agg(
+    daily = timed_groups(
+        requests,
+        ["host", day.alias("day")],
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(F.when(F.col("status") == 200, F.col("bytes"))), F.lit(0)).alias("served_bytes"),
     )

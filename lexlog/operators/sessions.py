@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlog.functions.access_log import MICROS_PER_HOUR
+from lexlog.operators.access import timed_groups
 
 SESSION_GAP_MINUTES = 30
 
@@ -31,10 +32,12 @@ def host_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     earlier one. Sessions are therefore runs of whole buckets.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    buckets = (
-        requests.where(F.col("event_us").isNotNull())
-        .groupBy("host", F.floor(F.col("event_us") / gap_us).alias("bucket"))
-        .agg(F.min("event_us").alias("first_us"), F.max("event_us").alias("last_us"), F.count(F.lit(1)).alias("n"))
+    buckets = timed_groups(
+        requests,
+        ["host", F.floor(F.col("event_us") / gap_us).alias("bucket")],
+        F.min("event_us").alias("first_us"),
+        F.max("event_us").alias("last_us"),
+        F.count(F.lit(1)).alias("n"),
     )
     by_time = Window.partitionBy("host").orderBy("bucket")
     previous_last = F.lag("last_us").over(by_time)
@@ -64,10 +67,8 @@ def traffic_spikes(requests: DataFrame, sigmas: float = SPIKE_SIGMAS) -> DataFra
     hours' sums and the number of hours in the span, so empty hours are never
     materialised. ``sigmas`` squared must be exact in six decimals.
     """
-    hourly = (
-        requests.where(F.col("event_us").isNotNull())
-        .groupBy("host", F.floor(F.col("event_us") / MICROS_PER_HOUR).alias("h"))
-        .agg(F.count(F.lit(1)).alias("requests"))
+    hourly = timed_groups(
+        requests, ["host", F.floor(F.col("event_us") / MICROS_PER_HOUR).alias("h")], F.count(F.lit(1)).alias("requests")
     )
     # Integer sums keep the threshold test exact: with S hours in the span,
     # T requests and Q the sum of squared hourly counts, an hour with x

@@ -33,13 +33,11 @@ def approx_words_of_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hourly_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(hour, requests, clients_est)`` per UTC hour of the request."""
     timed = P.parse_request_fields(access_lines(spark, tables_dir), keep=(), with_micros=True)
-    return (
-        timed.where(F.col("event_us").isNotNull())
-        .groupBy(A.utc_hour("event_us").alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.approx_count_distinct("host", K.DISTINCT_RSD).cast("bigint").alias("clients_est"),
-        )
+    return P.timed_groups(
+        timed,
+        [A.utc_hour("event_us").alias("hour")],
+        F.count(F.lit(1)).alias("requests"),
+        F.approx_count_distinct("host", K.DISTINCT_RSD).cast("bigint").alias("clients_est"),
     )
 
 

@@ -41,13 +41,13 @@ def crawler_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(host, cluster, requests, peak_hour, distance)`` for hosts with 10+ timed requests."""
-    timed = _requests_with_agents(spark, tables_dir).where(F.col("event_us").isNotNull())
-    return R.traffic_clusters(R.hourly_profiles(timed, CLUSTER_MIN_REQUESTS))
+    # Untimed rows have no hour of day and count in no profile column.
+    return R.traffic_clusters(R.hourly_profiles(_requests_with_agents(spark, tables_dir), CLUSTER_MIN_REQUESTS))
 
 
 def request_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day forecast for every host with 100+ timed requests."""
-    timed = _requests_with_agents(spark, tables_dir).where(F.col("event_us").isNotNull())
+    timed = _requests_with_agents(spark, tables_dir)
     last_day = timed.agg(F.floor(F.max("event_us") / A.MICROS_PER_DAY).cast("int")).first()[0]
     if last_day is None:
         return R.daily_forecast(timed, 0, FORECAST_MIN_REQUESTS).limit(0)

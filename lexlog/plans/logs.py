@@ -108,9 +108,11 @@ CDN_BILL_DEDUPLICATED_SQL = _BILL_OF.format(
 
 def hourly_served_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(host, hour, requests, served_requests, served_bytes)`` per UTC hour of the request."""
-    timed = _timed(spark, tables_dir).where(F.col("event_us").isNotNull())
-    return timed.groupBy("host", A.utc_hour("event_us").alias("hour")).agg(
-        F.count(F.lit(1)).alias("requests"), *B.served_aggregates()
+    return P.timed_groups(
+        _timed(spark, tables_dir),
+        ["host", A.utc_hour("event_us").alias("hour")],
+        F.count(F.lit(1)).alias("requests"),
+        *B.served_aggregates(),
     )
 
 
@@ -124,8 +126,7 @@ FROM ({REQUEST_FIELDS}) WHERE event_time IS NOT NULL GROUP BY ALL
 
 def daily_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bill per host and UTC day of the request."""
-    timed = _timed(spark, tables_dir).where(F.col("event_us").isNotNull())
-    usage = B.served_usage(timed.withColumn("day", A.utc_day("event_us")), keys=("host", "day"))
+    usage = P.timed_groups(_timed(spark, tables_dir), ["host", A.utc_day("event_us").alias("day")], *B.served_aggregates())
     return B.price_usage(usage).select("host", "day", "served_requests", "served_bytes", "volume_gb", "cost")
 
 
@@ -378,9 +379,11 @@ FROM ({REQUEST_FIELDS}) GROUP BY host
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(day, rows, late_rows, max_lag_seconds)`` per UTC day of the request."""
-    timed = _timed(spark, tables_dir, keep=("ingested_at",)).where(F.col("event_us").isNotNull())
+    timed = _timed(spark, tables_dir, keep=("ingested_at",))
     lag = A.ntz_micros("ingested_at") - F.col("event_us")
-    return timed.groupBy(A.utc_day("event_us").alias("day")).agg(
+    return P.timed_groups(
+        timed,
+        [A.utc_day("event_us").alias("day")],
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lag > A.MICROS_PER_HOUR).alias("late_rows"),
         F.floor(F.max(lag) / 1_000_000).cast("bigint").alias("max_lag_seconds"),
@@ -397,15 +400,13 @@ FROM ({REQUEST_FIELDS}) WHERE event_time IS NOT NULL GROUP BY 1
 
 def edge_site_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(site, day, requests, served_requests, served_bytes, clients)`` per logging site."""
-    timed = _timed(spark, tables_dir, keep=("source_file",)).where(F.col("event_us").isNotNull())
-    keyed = timed.select(
-        F.substring_index("source_file", "/", 1).alias("site"),
-        A.utc_day("event_us").alias("day"),
-        "host",
-        "status",
-        "bytes",
+    timed = _timed(spark, tables_dir, keep=("source_file",))
+    per_host = P.timed_groups(
+        timed,
+        [F.substring_index("source_file", "/", 1).alias("site"), A.utc_day("event_us").alias("day"), "host"],
+        F.count(F.lit(1)).alias("requests"),
+        *B.served_aggregates(),
     )
-    per_host = keyed.groupBy("site", "day", "host").agg(F.count(F.lit(1)).alias("requests"), *B.served_aggregates())
     return per_host.groupBy("site", "day").agg(
         F.sum("requests").alias("requests"),
         F.sum("served_requests").alias("served_requests"),

@@ -57,7 +57,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads one of the input tables from ``<tables_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it yields fewer splits than cores.
+
+    A file with a single row group is read by one task, and every per-row
+    expression after it (parsing, tokenizing) would run on one core. Large
+    inputs have far more splits than cores and are left as they are, so they
+    never pay for the extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
