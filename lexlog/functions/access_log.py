@@ -36,8 +36,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+FIELDS = "_fields"
+
+
 def fields(line: Column | str) -> Column:
-    """The line split at every single space; an empty line gives no fields."""
+    """The line split at every single space; an empty line gives no fields.
+
+    Parsers add this once as the column ``FIELDS`` in its own projection, so
+    that every field accessor reads the same array instead of splitting the
+    line again.
+    """
     return F.split(_col(line), " ")
 
 
@@ -91,20 +99,23 @@ def event_micros(parts: Column) -> Column:
     """UTC event time in microseconds, from fields 3 and 4; NULL if invalid.
 
     Field 3 is '[dd/Mon/yyyy:HH:mm:ss' and field 4 a sign, hhmm and ']'. The
-    local time is parsed as if it were UTC and the offset is then subtracted,
-    which keeps the result independent of the session time zone.
+    local time is built from its numbers as if it were UTC (NULL for an
+    impossible date or time) and the offset is then subtracted, which keeps
+    the result independent of the session time zone.
     """
     time_text, zone_text = field(parts, TIME), field(parts, ZONE)
-    local = F.try_to_timestamp(
-        F.concat(F.substring(time_text, 2, 20), F.lit(" +0000")),
-        F.lit("dd/MMM/yyyy:HH:mm:ss Z"),
-    )
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(time_text, start, length).cast("int")
+
+    month = ((F.instr(F.lit(MONTHS.replace("|", "")), F.substring(time_text, 5, 3)) + 2) / 3).cast("int")
+    local = F.try_make_timestamp(number(9, 4), month, number(2, 2), number(14, 2), number(17, 2), number(20, 2), F.lit("UTC"))
     sign = F.when(F.substring(zone_text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_seconds = sign * (
         F.substring(zone_text, 2, 2).cast("int") * 3600 + F.substring(zone_text, 4, 2).cast("int") * 60
     )
     valid = time_text.rlike(_TIME_FIELD) & zone_text.rlike(_ZONE_FIELD)
-    return F.when(valid, F.unix_micros(local) - offset_seconds.cast("bigint") * 1_000_000)
+    return F.when(valid & (number(20, 2) < 60), F.unix_micros(local) - offset_seconds.cast("bigint") * 1_000_000)
 
 
 def micros_to_timestamp(micros: Column | str) -> Column:
@@ -155,19 +166,23 @@ def is_valid_size_text(parts: Column) -> Column:
     return F.coalesce((f == "-") | is_strict_int(f, "bigint", signed=False), F.lit(False))
 
 
-def after_size(line: Column | str) -> Column:
-    """Text after field 9 and one space, or NULL when there is none.
+def after_size(parts: Column) -> Column:
+    """Text after field 9 and one space, or NULL when the line has no more fields."""
+    return F.when(F.size(parts) > 10, F.array_join(F.slice(parts, 11, F.size(parts) - 10), " "))
+
+
+def referer_and_agent(parts: Column) -> tuple[Column, Column]:
+    """Quoted referer and user agent of the combined format, else NULLs.
 
-    Found by position: the first ten fields and their ten separating spaces.
+    They count when the text after the size is exactly a double-quoted
+    value, one space and another double-quoted value.
     """
-    return F.regexp_extract(_col(line), r"(?s)\A(?:[^ ]* ){10}(.*)\z", 1)
+    return agents_of_rest(after_size(parts))
 
 
-def referer_and_agent(line: Column | str) -> tuple[Column, Column]:
-    """Quoted referer and user agent of the combined format, else NULLs."""
-    tail = _col(line).rlike(r"\A(?:[^ ]* ){10}")
-    rest = after_size(line)
-    ok = tail & rest.rlike(_AGENTS_TAIL)
+def agents_of_rest(rest: Column) -> tuple[Column, Column]:
+    """Referer and user agent from the text after the size (see ``referer_and_agent``)."""
+    ok = F.coalesce(rest.rlike(_AGENTS_TAIL), F.lit(False))
     referer = F.when(ok, F.regexp_extract(rest, _AGENTS_TAIL, 1))
     agent = F.when(ok, F.regexp_extract(rest, _AGENTS_TAIL, 2))
     return referer, agent

@@ -17,10 +17,20 @@ from pyspark.sql import functions as F
 from lexlog.functions import access_log as A
 
 
+def with_fields(lines: DataFrame, keep: Sequence[str], line_col: str = "line", all_rows: bool = False) -> DataFrame:
+    """``keep`` columns, the line and its split fields, computed once per row."""
+    if not all_rows:
+        lines = lines.where(F.col(line_col).isNotNull())
+    extra = [] if line_col in keep else [F.col(line_col)]
+    # A one-row generator holds the split: filters on anything derived from
+    # it stay above it instead of being rewritten to split the line again.
+    return lines.select(*keep, *extra, F.explode(F.array(A.fields(line_col))).alias(A.FIELDS))
+
+
 def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("log_id",), line_col: str = "line") -> DataFrame:
     """``keep`` columns plus ``host``, ``status`` and ``bytes`` for each non-NULL line."""
-    parts = A.fields(line_col)
-    return lines.where(F.col(line_col).isNotNull()).select(
+    parts = F.col(A.FIELDS)
+    return with_fields(lines, keep, line_col).select(
         *keep,
         A.host_of(parts).alias("host"),
         A.status_of(parts).alias("status"),
@@ -29,14 +39,19 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("log_id",), line_c
 
 
 def parse_request_fields(
-    lines: DataFrame, keep: Sequence[str] = ("log_id",), line_col: str = "line", with_micros: bool = False
+    lines: DataFrame,
+    keep: Sequence[str] = ("log_id",),
+    line_col: str = "line",
+    with_micros: bool = False,
+    with_agent: bool = False,
 ) -> DataFrame:
     """Adds event time (UTC), method, path and protocol to the forgiving parse.
 
     ``with_micros`` also keeps ``event_us``, the event time in microseconds,
-    which hour and day bucketing use.
+    which hour and day bucketing use; ``with_agent`` adds ``user_agent`` of
+    the combined format (NULL when the line does not carry one).
     """
-    parts = A.fields(line_col)
+    parts = F.col(A.FIELDS)
     micros = A.event_micros(parts)
     method = A.method_of(parts)
     cols: list[Column] = [
@@ -51,7 +66,9 @@ def parse_request_fields(
     ]
     if with_micros:
         cols.append(micros.alias("event_us"))
-    return lines.where(F.col(line_col).isNotNull()).select(*cols)
+    if with_agent:
+        cols.append(A.referer_and_agent(parts)[1].alias("user_agent"))
+    return with_fields(lines, keep, line_col).select(*cols)
 
 
 def timed_groups(requests: DataFrame, keys: Sequence[Column | str], *aggs: Column) -> DataFrame:
@@ -84,14 +101,17 @@ def address_requests(requests: DataFrame) -> DataFrame:
 CATEGORIES = ("null", "blank", "short", "bad_time", "bad_request", "bad_status", "bad_size", "ok")
 
 
-def line_category(line_col: str = "line") -> Column:
-    """The first problem of a raw line, or 'ok' when it is well formed."""
+def line_category(line_col: str = "line", parts: Column | None = None) -> Column:
+    """The first problem of a raw line, or 'ok' when it is well formed.
+
+    ``parts`` is the line's split fields when a projection already has them.
+    """
     line = F.col(line_col)
-    parts = A.fields(line)
+    parts = A.fields(line) if parts is None else parts
     return (
         F.when(line.isNull(), "null")
         .when(~line.rlike(r"[^ \t]"), "blank")
-        .when(F.size(F.split(line, " ", -1)) < 10, "short")
+        .when(F.size(parts) < 10, "short")
         .when(A.event_micros(parts).isNull(), "bad_time")
         .when(A.method_of(parts).isNull() | A.protocol_of(parts).isNull(), "bad_request")
         .when(~A.is_valid_status_text(parts), "bad_status")
@@ -100,9 +120,15 @@ def line_category(line_col: str = "line") -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``category``: the first problem of each row, or 'ok'."""
-    return lines.withColumn("category", line_category(line_col))
+def classify_lines(lines: DataFrame, line_col: str = "line", keep_fields: bool = False) -> DataFrame:
+    """Adds ``category``: the first problem of each row, or 'ok'.
+
+    With ``keep_fields`` the split fields stay as column ``FIELDS`` for
+    ``typed_requests``, so the line is split once for both.
+    """
+    with_parts = with_fields(lines, lines.columns, line_col, all_rows=True)
+    extra = [A.FIELDS] if keep_fields else []
+    return with_parts.select(*lines.columns, *extra, line_category(line_col, F.col(A.FIELDS)).alias("category"))
 
 
 def typed_requests(ok_lines: DataFrame, keep: Sequence[str], line_col: str = "line") -> DataFrame:
@@ -110,20 +136,27 @@ def typed_requests(ok_lines: DataFrame, keep: Sequence[str], line_col: str = "li
 
     ``bytes`` is NULL for a size of '-'; ``referer`` and ``user_agent`` come
     from the combined format's two quoted fields when the line has exactly
-    those after the size.
+    those after the size. Uses the split fields when ``ok_lines`` has them.
     """
-    parts = A.fields(line_col)
-    micros = A.event_micros(parts)
+    if A.FIELDS not in ok_lines.columns:
+        ok_lines = with_fields(ok_lines, keep, line_col)
+    parts = F.col(A.FIELDS)
+    # Event time and the text after the size each feed several columns.
+    # Computing them in projections of their own keeps every generated
+    # method small enough for the JIT compiler.
+    timed = ok_lines.select(*keep, A.FIELDS, A.event_micros(parts).alias("_event_us"))
+    tailed = timed.select(*keep, A.FIELDS, "_event_us", A.after_size(parts).alias("_rest"))
+    micros = F.col("_event_us")
     size_text = A.field(parts, A.SIZE)
-    referer, agent = A.referer_and_agent(line_col)
-    return ok_lines.select(
+    referer, agent = A.agents_of_rest(F.col("_rest"))
+    return tailed.select(
         *keep,
         A.host_of(parts).alias("host"),
         A.micros_to_timestamp(micros).alias("event_time"),
         A.method_of(parts).alias("method"),
         A.field(parts, A.PATH).alias("path"),
         A.protocol_of(parts).alias("protocol"),
-        A.field(parts, A.STATUS).cast("int").alias("status"),
+        A.field(parts, A.STATUS).try_cast("int").alias("status"),
         F.when(size_text != "-", size_text.try_cast("bigint")).alias("bytes"),
         referer.alias("referer"),
         agent.alias("user_agent"),

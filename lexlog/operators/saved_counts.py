@@ -54,8 +54,8 @@ def merge_saved_counts(saved: DataFrame) -> DataFrame:
     A file stored twice repeats the same (kind, file_path, line) rows; those
     count once.
     """
-    distinct_lines = clean_counts(saved).dropDuplicates(["kind", "file_path", "line"])
-    per_run = distinct_lines.groupBy("kind", "key", run_folder().alias("run")).agg(F.sum("n").alias("n"))
+    distinct_lines = saved.select("kind", "file_path", "line").distinct()
+    per_run = clean_counts(distinct_lines).groupBy("kind", "key", run_folder().alias("run")).agg(F.sum("n").alias("n"))
     return per_run.groupBy("kind", "key").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("runs")
     )

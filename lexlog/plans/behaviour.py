@@ -24,9 +24,7 @@ FORECAST_MIN_REQUESTS = 100
 
 
 def _requests_with_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = access_lines(spark, tables_dir)
-    _, agent = A.referer_and_agent("line")
-    return parse_request_fields(lines.withColumn("user_agent", agent), keep=("user_agent",), with_micros=True)
+    return parse_request_fields(access_lines(spark, tables_dir), keep=(), with_micros=True, with_agent=True)
 
 
 def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:

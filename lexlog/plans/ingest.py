@@ -29,7 +29,7 @@ RAW_COLUMNS = ("log_id", "source_file", "line_no", "ingested_at", "line")
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows with ``event_date``, quarantined raw rows with ``category``)."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, keep_fields=True)
     typed = typed_requests(classified.where(F.col("category") == "ok"), keep=RAW_COLUMNS[:4])
     quarantine = classified.where(F.col("category") != "ok").select(*RAW_COLUMNS, "category")
     return typed, quarantine
