@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lexlog.functions.access_log import MICROS_PER_DAY, MICROS_PER_HOUR
 from lexlog.operators.access import timed_groups
 from lexlog.operators.words import tokenize
+from lexlog.session import checkpoint_root
 
 # Word scripts, checked in this order; a word with none of them (numbers,
 # URLs, emoji, punctuation) does not vote.
@@ -74,6 +75,7 @@ def crawler_scores(requests: DataFrame) -> DataFrame:
     marks scores of 0.5 and above. It is a heuristic score, not a classifier
     trained on labels.
     """
+    checkpoint_root(requests.sparkSession)
     hour_of_day = F.pmod(F.floor(F.col("event_us") / MICROS_PER_HOUR), F.lit(24))
     is_bot = F.coalesce(F.col("user_agent").rlike(AGENT_BOT), F.lit(False)).cast("double")
     feats = requests.groupBy("host").agg(
@@ -84,7 +86,7 @@ def crawler_scores(requests: DataFrame) -> DataFrame:
         F.approx_count_distinct("path", 0.02).alias("distinct_paths"),
         F.avg(F.col("status").between(400, 599).cast("double")).alias("error_share"),
         F.avg((F.col("method") == "HEAD").cast("double")).alias("head_share"),
-    ).withColumn("log_requests", F.log10("requests")).cache()
+    ).withColumn("log_requests", F.log10("requests")).checkpoint()
     # Population statistics: three scalars.
     median, bot_base = feats.agg(
         F.percentile_approx("log_requests", 0.5, 10_000), F.sum(F.col("bot_agent_share") * F.col("requests")) / F.sum("requests")

@@ -63,7 +63,8 @@ def run_top_words(
     write_counts(counts, "word", count_dir)
     best = top_k(read_counts(spark, count_dir, "words", count_type="bigint"), "key", k)
     write_counts(best, "key", result_dir, single_file=True)
-    return best.select(F.col("key").alias("word"), "n")
+    # The saved result holds only k lines, so returning it costs nothing more.
+    return read_counts(spark, result_dir, "words", count_type="bigint").select(F.col("key").alias("word"), "n")
 
 
 def words_of_length(lines: DataFrame, lengths: Sequence[int] = WORD_LENGTHS) -> DataFrame:
@@ -75,14 +76,24 @@ def run_words_of_length(
     spark: SparkSession, input_path: str, result_dir: str, lengths: Sequence[int] = WORD_LENGTHS
 ) -> DataFrame:
     """Saves ``number of words of length 3 and 5 :<TAB>n`` and returns ``(n_words)``."""
-    result = words_of_length(read_input_lines(spark, input_path), lengths).cache()
-    write_summary(result, LENGTH_SUMMARY_LABEL, "n_words", result_dir)
-    return result
+    write_summary(words_of_length(read_input_lines(spark, input_path), lengths), LENGTH_SUMMARY_LABEL, "n_words", result_dir)
+    return read_summary(spark, result_dir, "n_words")
+
+
+def read_summary(spark: SparkSession, path: str, value_col: str) -> DataFrame:
+    """The value of a saved ``label<TAB>value`` summary line, as one bigint column."""
+    value = F.substring_index(F.col("line"), "\t", -1)
+    return read_lines(spark, path).select(value.cast("bigint").alias(value_col))
 
 
 def run_cdn_billing(spark: SparkSession, input_path: str, result_dir: str) -> DataFrame:
-    """Saves one report line per host in UTF-8 byte order of host; returns the bill."""
-    bill = cdn_bill(parse_access_log(read_input_lines(spark, input_path), keep=()))
+    """Saves one report line per host in UTF-8 byte order of host; returns the bill.
+
+    The bill (one row per host) is checkpointed, so writing the report and
+    returning the bill do not parse the log twice.
+    """
+    checkpoint_root(spark)
+    bill = cdn_bill(parse_access_log(read_input_lines(spark, input_path), keep=())).checkpoint()
     write_bill_report(bill, result_dir)
     return bill
 
