@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lexlog.plans import approximate, behaviour, counts, incremental, ingest, logs, text
+from lexlog.plans import approximate, behaviour, counts, incremental, ingest, jobs, logs, text
 from support import duck, rows_equal, tables_dir
 
 MODULES = (text, logs, counts, ingest, incremental)
@@ -92,7 +92,8 @@ def test_plans_are_jvm_side_with_partial_aggregation(spark):
         plan = plan_text(df)
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "partial_count" in plan or "partial_sum" in plan
-    top = text.top_words_job(spark, d)
+    top = jobs.top_words(spark.read.parquet(f"{d}/text_lines.parquet"))
     assert "TakeOrderedAndProject" in plan_text(top)
+    assert "TakeOrderedAndProject" in plan_text(logs.top_paths(spark, d))
     assert "ReadSchema: struct<log_id:bigint,line:string>" in plan_text(logs.parse_access_log(spark, d))
     assert "ReadSchema: struct<line:string>" in plan_text(logs.domain_request_counts(spark, d))
