@@ -109,3 +109,35 @@ FROM (SELECT user_agent, count(*) AS n, count(DISTINCT host) AS clients
       FROM ({INGEST_ACCESS_LOGS_SQL}) WHERE user_agent IS NOT NULL GROUP BY user_agent)
 ORDER BY rank LIMIT {TOP_AGENTS}
 """
+
+# The site of a referring URL: what follows 'scheme://' up to '/', ':', '?' or '#'.
+REFERER_SITE = r"\A[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)"
+
+
+def referer_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(site, requests, served_bytes, clients)`` per referring site of well-formed requests.
+
+    Only referers that are URLs with a scheme and a non-empty site count;
+    '-' and other values are left out. Sites keep their case.
+    """
+    typed, _ = split_lines(access_lines(spark, tables_dir))
+    site = F.regexp_extract("referer", REFERER_SITE, 1)
+    with_site = typed.where(F.col("referer").rlike(REFERER_SITE)).select(site.alias("site"), "host", "status", "bytes")
+    per_host = with_site.where(F.col("site") != "").groupBy("site", "host").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum(F.when(F.col("status") == 200, F.col("bytes"))), F.lit(0)).alias("served_bytes"),
+    )
+    return per_host.groupBy("site").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("served_bytes").cast("bigint").alias("served_bytes"),
+        F.count(F.lit(1)).alias("clients"),
+    )
+
+
+REFERER_SITES_SQL = f"""
+SELECT site, count(*) AS requests, CAST(coalesce(sum(bytes) FILTER (WHERE status = 200), 0) AS BIGINT) AS served_bytes,
+       count(DISTINCT host) AS clients
+FROM (SELECT regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)', 1) AS site, host, status, bytes
+      FROM ({INGEST_ACCESS_LOGS_SQL}) WHERE referer IS NOT NULL)
+WHERE site <> '' GROUP BY site
+"""

@@ -480,3 +480,25 @@ SELECT source_file, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
        count(*) - count(DISTINCT line_no) AS repeats
 FROM access_lines GROUP BY source_file
 """
+
+
+def edge_site_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(site, day, served_requests, served_bytes, volume_gb, cost)``: the bill of each logging site and UTC day.
+
+    Allocates delivery cost to the sites that served it: the site is the part
+    of ``source_file`` before the first '/', the day is the UTC date of the
+    request, and rows without event time are left out.
+    """
+    timed = _timed(spark, tables_dir, keep=("source_file",))
+    usage = P.timed_groups(
+        timed,
+        [F.substring_index("source_file", "/", 1).alias("site"), A.utc_day("event_us").alias("day")],
+        *B.served_aggregates(),
+    )
+    return B.price_usage(usage).select("site", "day", "served_requests", "served_bytes", "volume_gb", "cost")
+
+
+EDGE_SITE_BILL_SQL = _BILL_OF.format(
+    keys="split_part(source_file, '/', 1) AS site, CAST(event_time AS DATE) AS day",
+    source=f"SELECT * FROM ({REQUEST_FIELDS}) WHERE event_time IS NOT NULL",
+)
