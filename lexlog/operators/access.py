@@ -92,6 +92,11 @@ def domain_requests(requests: DataFrame) -> DataFrame:
     return requests.where(A.is_domain("host"))
 
 
+def host_request_counts(requests: DataFrame) -> DataFrame:
+    """``(host, n)``: requests per host, whatever their status."""
+    return requests.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+
+
 def address_requests(requests: DataFrame) -> DataFrame:
     """Keeps requests whose host is a bare numeric address."""
     return requests.where(A.is_address("host"))

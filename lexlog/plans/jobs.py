@@ -24,11 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlog.operators.access import domain_requests, parse_access_log
-from lexlog.operators.billing import bill_report_line, cdn_bill
-from lexlog.operators.ranking import top_k
-from lexlog.session import checkpoint_root
+from lexlog.operators.access import domain_requests, host_request_counts, parse_access_log
+from lexlog.operators.billing import PER_GB, PER_REQUEST, bill_report_line, cdn_bill
+from lexlog.operators.ranking import sort_by_key, top_k
 from lexlog.operators.words import count_distinct_words, filter_by_length, tokenize, word_counts
+from lexlog.session import checkpoint_root
 from lexlog.sources.counts import read_counts, write_counts, write_summary
 from lexlog.sources.text_files import read_lines, write_lines
 
@@ -45,9 +45,9 @@ def read_input_lines(spark: SparkSession, input_path: str) -> DataFrame:
     return read_lines(spark, input_path)
 
 
-def top_words(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
-    """``(word, n)``: the k most frequent words, count descending, then word."""
-    return top_k(word_counts(tokenize(lines)), "word", k)
+def top_words(lines: DataFrame, k: int = TOP_WORDS, text_col: str = "line") -> DataFrame:
+    """``(word, n)``: the k most frequent words of a text column, count descending, then word."""
+    return top_k(word_counts(tokenize(lines, text_col)), "word", k)
 
 
 def run_top_words(
@@ -67,9 +67,16 @@ def run_top_words(
     return read_counts(spark, result_dir, "words", count_type="bigint").select(F.col("key").alias("word"), "n")
 
 
+def count_words_of_length(
+    lines: DataFrame, text_col: str = "line", lengths: Sequence[int] = WORD_LENGTHS
+) -> DataFrame:
+    """One row ``(n_words)``: distinct words of a text column whose byte length is in ``lengths``."""
+    return count_distinct_words(filter_by_length(tokenize(lines, text_col), lengths))
+
+
 def words_of_length(lines: DataFrame, lengths: Sequence[int] = WORD_LENGTHS) -> DataFrame:
-    """One row ``(n_words)``: distinct words whose byte length is in ``lengths``."""
-    return count_distinct_words(filter_by_length(tokenize(lines), lengths))
+    """``count_words_of_length`` over the ``line`` column."""
+    return count_words_of_length(lines, "line", lengths)
 
 
 def run_words_of_length(
@@ -93,7 +100,7 @@ def run_cdn_billing(spark: SparkSession, input_path: str, result_dir: str) -> Da
     returning the bill do not parse the log twice.
     """
     checkpoint_root(spark)
-    bill = cdn_bill(parse_access_log(read_input_lines(spark, input_path), keep=())).checkpoint()
+    bill = cdn_bill_of_lines(read_input_lines(spark, input_path)).checkpoint()
     write_bill_report(bill, result_dir)
     return bill
 
@@ -102,13 +109,24 @@ def write_bill_report(bill: DataFrame, path: str) -> None:
     """Writes the labelled report line of every host, ordered by host."""
     # Sorting before formatting keeps the Python formatter out of the range
     # sampling that plans the sort.
-    write_lines(bill_report_line(bill.orderBy("host")), "line", path)
+    write_lines(bill_report_line(sort_by_key(bill, "host")), "line", path)
 
 
-def domain_counts(lines: DataFrame) -> DataFrame:
+def cdn_bill_of_lines(
+    lines: DataFrame, per_request: float = PER_REQUEST, per_gb: float = PER_GB, line_col: str = "line"
+) -> DataFrame:
+    """The bill of raw log lines: one row per host, see ``lexlog.operators.billing.cdn_bill``."""
+    return cdn_bill(parse_access_log(lines, keep=(), line_col=line_col), per_request, per_gb)
+
+
+def domain_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(host, n)``: requests per client domain name, any status."""
-    requests = domain_requests(parse_access_log(lines, keep=()).select("host"))
-    return requests.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    return host_request_counts(domain_requests(parse_access_log(lines, keep=(), line_col=line_col).select("host")))
+
+
+def top_domains(lines: DataFrame, k: int = TOP_DOMAINS, line_col: str = "line") -> DataFrame:
+    """``(host, n)``: the k domain-name hosts with most requests, then host in UTF-16 order."""
+    return top_k(domain_counts(lines, line_col), "host", k)
 
 
 def run_top_domains(
