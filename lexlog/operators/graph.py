@@ -18,7 +18,7 @@ from lexlog.session import checkpoint_root
 DAMPING = 0.85
 TOLERANCE = 1e-9
 MAX_ROUNDS = 400
-ROUNDS_PER_CHECKPOINT = 10
+ROUNDS_PER_CHECKPOINT = 6
 
 
 def stationary_rank(
