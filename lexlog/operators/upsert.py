@@ -48,19 +48,20 @@ class BatchLedgerTable:
         except AnalysisException:
             return self.spark.createDataFrame([], f"version long, batch {self.batch_type}")
 
-    def version(self) -> int:
-        return self.ledger().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    def version(self, ledger: DataFrame | None = None) -> int:
+        ledger = self.ledger() if ledger is None else ledger
+        return ledger.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
-    def current(self) -> DataFrame:
-        """The table as of the last commit; empty with ``schema`` before any."""
-        version = self.version()
+    def current(self, version: int | None = None) -> DataFrame:
+        """The table as of the last commit (or ``version``); empty with ``schema`` before any."""
+        version = self.version() if version is None else version
         if version == 0:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
 
-    def commit(self, table: DataFrame, batches: DataFrame) -> int:
-        """Writes ``table`` as the next snapshot and records ``batches`` (a ``batch`` column)."""
-        version = self.version() + 1
+    def commit(self, table: DataFrame, batches: DataFrame, version: int | None = None) -> int:
+        """Writes ``table`` as snapshot ``version`` (default: the next) and records ``batches``."""
+        version = self.version() + 1 if version is None else version
         table.write.mode("overwrite").parquet(self.snapshot_path(version))
         batches.select(F.lit(version).cast("long").alias("version"), F.col("batch").cast(self.batch_type)).write.mode(
             "append"
@@ -78,25 +79,29 @@ def merge_sums(current: DataFrame, increments: DataFrame, keys: list[str], sums:
 
 def apply_pending(
     table: BatchLedgerTable,
-    pending: Callable[[DataFrame], DataFrame],
-    increments: Callable[[DataFrame], DataFrame],
+    pending: Callable[[DataFrame], list],
+    increments: Callable[[list, DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     max_commits: int | None = None,
 ) -> int:
     """Commits batches until none is pending; returns the number of commits.
 
-    ``pending(ledger)`` gives the next group of batch ids (a ``batch``
-    column) not in the ledger, empty when all are applied; ``increments``
-    turns that group into the rows to merge; ``merge`` folds them into the
-    current table. Each group is checkpointed so that the snapshot and the
-    ledger record exactly the same batches. ``max_commits`` stops early, as a
-    stopped job would.
+    ``pending(ledger)`` lists the next group of batch ids not in the ledger,
+    in application order and bounded in size by the caller (empty when all
+    are applied); ``increments(ids, group)`` turns that group, given also as
+    a one-column DataFrame ``batch``, into the rows to merge; ``merge`` folds
+    them into the current table. The same listed ids go to the snapshot and
+    to the ledger. ``max_commits`` stops early, as a stopped job would.
     """
     commits = 0
     while max_commits is None or commits < max_commits:
-        group = pending(table.ledger()).checkpoint()
-        if group.isEmpty():
+        ledger = table.ledger().cache()
+        version = table.version(ledger)
+        ids = pending(ledger)
+        ledger.unpersist()
+        if not ids:
             break
-        table.commit(merge(table.current(), increments(group)), group)
+        group = table.spark.createDataFrame([(b,) for b in ids], f"batch {table.batch_type}")
+        table.commit(merge(table.current(version), increments(ids, group)), group, version + 1)
         commits += 1
     return commits

@@ -36,14 +36,16 @@ def bill_upsert(spark: SparkSession, lines: DataFrame, state_root: str, max_comm
     last_batch)``, priced from the merged integer sums.
     """
     table = BatchLedgerTable(spark, state_root, BILL_STATE, batch_type="date")
-    day = F.to_date("ingested_at")
+    # The batch days are listed once; their number is bounded by the calendar,
+    # not by the data, so each commit reads only its own day's rows.
+    days = [r[0] for r in lines.select(F.to_date("ingested_at")).distinct().orderBy(1).collect() if r[0] is not None]
 
-    def pending(ledger: DataFrame) -> DataFrame:
-        days = lines.select(day.alias("batch")).distinct()
-        return days.join(ledger.select("batch"), "batch", "left_anti").orderBy("batch").limit(1)
+    def pending(ledger: DataFrame) -> list:
+        applied = {r[0] for r in ledger.select("batch").collect()}
+        return [d for d in days if d not in applied][:1]
 
-    def increments(group: DataFrame) -> DataFrame:
-        batch_day: dt.date = group.first()["batch"]
+    def increments(ids: list, group: DataFrame) -> DataFrame:
+        batch_day: dt.date = ids[0]
         start = dt.datetime.combine(batch_day, dt.time())
         # A range on the raw column lets Parquet skip row groups of other days.
         todays = lines.where(
@@ -82,12 +84,13 @@ def word_counts_upsert(
     """
     table = BatchLedgerTable(spark, state_root, WORD_STATE)
 
-    def pending(ledger: DataFrame) -> DataFrame:
+    def pending(ledger: DataFrame) -> list:
         docs = lines.select(F.col("doc_path").alias("batch")).distinct()
         waiting = docs.join(ledger.select("batch"), "batch", "left_anti")
-        return waiting.orderBy("batch").limit(documents_per_commit)
+        # At most documents_per_commit paths reach the driver per commit.
+        return [r[0] for r in waiting.orderBy("batch").limit(documents_per_commit).collect()]
 
-    def increments(group: DataFrame) -> DataFrame:
+    def increments(ids: list, group: DataFrame) -> DataFrame:
         # The group holds at most documents_per_commit paths, so it is broadcast.
         chosen = F.broadcast(group.withColumnRenamed("batch", "doc_path"))
         words = tokenize(lines.join(chosen, "doc_path", "left_semi"), keep=["doc_path"])
