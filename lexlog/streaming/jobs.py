@@ -134,12 +134,14 @@ DELIVERY = "source_file string, line_no bigint, log_id bigint, ingested_at times
 
 def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Passes the earliest copy of a file position the first time it is seen."""
-    rows = pd.concat(list(batches))
     if state.exists:
         return
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts)
+    if len(rows) > 1:
+        rows = rows.sort_values(["ingested_at", "log_id"], kind="mergesort").head(1)
     state.update((True,))
-    first = rows.sort_values(["ingested_at", "log_id"], kind="mergesort").head(1)
-    yield first[["source_file", "line_no", "log_id", "ingested_at", "line"]]
+    yield rows[["source_file", "line_no", "log_id", "ingested_at", "line"]]
 
 
 def start_dedup(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
