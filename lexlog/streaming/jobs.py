@@ -10,14 +10,10 @@ whatever has arrived and stops, which is how a scheduled job would use it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexlog.operators.access import domain_requests, parse_access_log, parse_request_fields
 from lexlog.operators.billing import price_usage, served_aggregates
@@ -132,38 +128,50 @@ def ingested_table(spark: SparkSession, output: str, name: str = "typed") -> Dat
 DELIVERY = "source_file string, line_no bigint, log_id bigint, ingested_at timestamp_ntz, line string"
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Passes the earliest copy of a file position the first time it is seen."""
-    if state.exists:
-        return
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts)
-    if len(rows) > 1:
-        rows = rows.sort_values(["ingested_at", "log_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield rows[["source_file", "line_no", "log_id", "ingested_at", "line"]]
+def _new_positions(batch: DataFrame) -> dict[str, DataFrame]:
+    first_time_seen = F.col("first_batch") == F.col("last_batch")
+    passed = batch.where(first_time_seen).select(
+        "source_file",
+        "line_no",
+        F.col("first").getField("log_id").alias("log_id"),
+        F.col("first").getField("ingested_at").alias("ingested_at"),
+        F.col("first").getField("line").alias("line"),
+    )
+    return {"passed": passed}
 
 
 def start_dedup(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Passes each file position on once, keeping seen positions as checkpointed state.
 
-    Rows with a NULL line are dropped. Within one micro-batch the earliest
-    ``ingested_at``, then the smallest ``log_id``, passes. State holds one
-    flag per position ever seen, so repeats arriving much later are still
-    dropped; for very long streams, use the RocksDB state store.
+    Rows with a NULL line are dropped. A streaming aggregation keeps, per
+    position, the earliest copy by (``ingested_at``, ``log_id``) and the
+    times of the first and the latest micro-batch that held the position
+    (``current_timestamp`` is fixed per micro-batch). In update mode every
+    position of a micro-batch is emitted; it is new exactly when its first
+    and latest micro-batch are this one, and only those rows are written.
+    Repeats arriving at any later time are dropped. Everything runs in the
+    JVM; for very long streams, use the RocksDB state store.
     """
-    passed = (
+    positions = (
         lines.where(F.col("line").isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("source_file", "line_no")
-        .applyInPandasWithState(_first_delivery, DELIVERY, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    )
-    writer = (
-        passed.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-        .option("path", output)
+        .agg(
+            F.min(F.struct("ingested_at", "log_id", "line")).alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
+        )
     )
+    sink = BatchFolders(output, _new_positions)
+    writer = positions.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _start(writer, available_now)
 
 
+def passed_deliveries(spark: SparkSession, output: str) -> DataFrame:
+    """``(source_file, line_no, log_id, ingested_at, line)`` of every position passed on."""
+    return BatchFolders(output, _new_positions).read(spark, "passed", DELIVERY)
+
+
 def read_file_sink(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """Committed rows of a file-sink output (its log excludes uncommitted files)."""
     try:

@@ -57,12 +57,17 @@ class BatchFolders:
         self.split = split
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        outputs = self.split(batch)
+        # The batch is read once per output; keep it only when read again.
+        reused = len(outputs) > 1
+        if reused:
+            batch.persist()
         try:
-            for name, rows in self.split(batch).items():
+            for name, rows in outputs.items():
                 rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
         finally:
-            batch.unpersist()
+            if reused:
+                batch.unpersist()
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """All rows written under ``name``, without the batch column."""

@@ -73,7 +73,7 @@ def test_streaming_usage_and_dedup_across_a_restart(spark, tmp_path):
     lines = spark.createDataFrame(rows, ACCESS_LINES_SCHEMA)
     expected = sorted(tuple(r) for r in cdn_bill(parse_access_log(lines, keep=())).collect())
     assert sorted(tuple(r) for r in S.served_usage_table(spark, out_usage).collect()) == expected
-    passed = S.read_file_sink(spark, out_dedup, S.DELIVERY).collect()
+    passed = S.passed_deliveries(spark, out_dedup).collect()
     positions = {(r[1], r[2]) for r in rows if r[4] is not None}
     assert sorted((r.source_file, r.line_no) for r in passed) == sorted(positions)
     assert max(r.log_id for r in passed) < len(rows) - 1  # the late repeat did not pass
