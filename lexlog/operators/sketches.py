@@ -30,18 +30,16 @@ def approx_distinct(df: DataFrame, col: str, alias: str, rsd: float = DISTINCT_R
     return df.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(alias))
 
 
-def _misra_gries(counters: dict, batch_counts: pd.Series, capacity: int) -> dict:
+def _misra_gries(counters: pd.Series, batch_counts: pd.Series, capacity: int) -> pd.Series:
     """Adds one batch's exact counts to a Misra-Gries summary of ``capacity`` counters."""
-    for word, n in batch_counts.items():
-        counters[word] = counters.get(word, 0) + int(n)
-    if len(counters) > capacity:
+    merged = counters.add(batch_counts, fill_value=0)
+    if len(merged) > capacity:
         # Subtracting the (capacity+1)-th largest count leaves at most
         # ``capacity`` positive counters; each subtraction removes at least
         # capacity+1 units of mass, which bounds the total error.
-        ordered = sorted(counters.values(), reverse=True)
-        cut = ordered[capacity]
-        counters = {w: c - cut for w, c in counters.items() if c > cut}
-    return counters
+        cut = merged.nlargest(capacity + 1).iloc[-1]
+        merged = merged[merged > cut] - cut
+    return merged
 
 
 def heavy_hitter_summary(words: DataFrame, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
@@ -52,11 +50,11 @@ def heavy_hitter_summary(words: DataFrame, capacity: int = HEAVY_HITTER_CAPACITY
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         for batch in batches:
             counters = _misra_gries(counters, batch["word"].value_counts(sort=False), capacity)
-        if counters:
-            yield pd.DataFrame({"word": list(counters.keys()), "n_est": list(counters.values())})
+        if len(counters):
+            yield pd.DataFrame({"word": counters.index.astype(object), "n_est": counters.astype("int64").to_numpy()})
 
     partial = words.select("word").mapInPandas(summarize, "word string, n_est long")
     return partial.groupBy("word").agg(F.sum("n_est").cast("bigint").alias("n_est"))
