@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The five word separators: space, tab, line feed, carriage return, form feed.
-# Vertical tab (U+000B) and no-break space (U+00A0) are word characters.
-SEPARATOR_CLASS = r"[ \t\n\r\f]"
+# A word: a run of anything but the five separators space, tab, line feed,
+# carriage return and form feed. Vertical tab (U+000B) and no-break space
+# (U+00A0) are word characters.
 WORD_PATTERN = r"[^ \t\n\r\f]+"
 
 

@@ -45,11 +45,6 @@ def ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
 
 
-def ranked_top_k(df: DataFrame, key_col: str | Sequence[str], k: int, n_col: str = "n") -> DataFrame:
-    keys = [key_col] if isinstance(key_col, str) else list(key_col)
-    return ranked(df, count_order(keys, n_col), k)
-
-
 def ranked_top_k_per_group(
     df: DataFrame, group_col: str, order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from lexlog.functions.access_log import is_domain
-from lexlog.operators.access import classify_lines, parse_access_log, parse_request_fields, typed_requests
+from lexlog.operators.access import CATEGORIES, classify_lines, parse_access_log, parse_request_fields, typed_requests
 from lexlog.operators.billing import bill_report_line, cdn_bill
 from lexlog.operators.ranking import top_k
 from lexlog.plans import jobs
@@ -132,6 +132,7 @@ def test_categories_and_typed_rows(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "log_id long, line string")
     got = {r.line: r.category for r in classify_lines(df).collect()}
     assert got == lines
+    assert set(got.values()) == set(CATEGORIES)
     typed = typed_requests(classify_lines(df).where("category = 'ok'"), keep=["log_id"]).orderBy("log_id").collect()
     assert typed[0].bytes is None and typed[0].user_agent is None
     assert (typed[1].bytes, typed[1].referer, typed[1].user_agent) == (7, "https://r.example/", "Agent/1.0 (x)")
