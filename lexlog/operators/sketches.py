@@ -5,9 +5,9 @@ Greenwald-Khanna style percentile aggregate; both are mergeable partial
 aggregates, so they run map-side and a hot key never reaches one task whole.
 
 Heavy hitters use the Misra-Gries summary. Each task keeps at most
-``capacity`` counters over its own stream of words; when a new word does not
-fit, every counter drops by the smallest count among them and the zeros
-leave. A counter then underestimates its word by at most N_task /
+``capacity`` counters over its own stream of words; when new words do not
+fit, every counter drops by the (capacity+1)-th largest count and the
+counters at or below zero leave. A counter then underestimates its word by at most N_task /
 (capacity + 1). Summing the task summaries per word gives a summary of the
 whole input whose error is at most N / (capacity + 1), and that sum is a
 small ordinary aggregation.
@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,21 +44,40 @@ def _misra_gries(counters: pd.Series, batch_counts: pd.Series, capacity: int) ->
     return merged
 
 
+TOKENS_PER_MERGE = 1 << 18
+
+
 def heavy_hitter_summary(words: DataFrame, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
     """``(word, n_est)``: a mergeable Misra-Gries summary of the ``word`` column.
 
     Every estimate is below the true count by at most N / (capacity + 1),
     and every word occurring more than N / (capacity + 1) times is present.
+    Each task counts chunks of about ``TOKENS_PER_MERGE`` words with Arrow's
+    ``value_counts`` and folds each chunk's distinct counts into its summary.
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(counters: pd.Series, chunk: list) -> pd.Series:
+        counted = pc.value_counts(pa.chunked_array(chunk))
+        batch_counts = pd.Series(counted.field("counts").to_numpy(), index=counted.field("values").to_pandas())
+        return _misra_gries(counters, batch_counts, capacity)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = pd.Series(dtype="int64")
+        chunk, size = [], 0
         for batch in batches:
-            counters = _misra_gries(counters, batch["word"].value_counts(sort=False), capacity)
+            chunk.append(batch.column(0))
+            size += batch.num_rows
+            if size >= TOKENS_PER_MERGE:
+                counters, chunk, size = fold(counters, chunk), [], 0
+        if chunk:
+            counters = fold(counters, chunk)
         if len(counters):
-            yield pd.DataFrame({"word": counters.index.astype(object), "n_est": counters.astype("int64").to_numpy()})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counters.index.astype(object), pa.string()), pa.array(counters.astype("int64").to_numpy())],
+                names=["word", "n_est"],
+            )
 
-    partial = words.select("word").mapInPandas(summarize, "word string, n_est long")
+    partial = words.select("word").mapInArrow(summarize, "word string, n_est long")
     return partial.groupBy("word").agg(F.sum("n_est").cast("bigint").alias("n_est"))
 
 
