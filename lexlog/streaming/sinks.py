@@ -1,9 +1,8 @@
 """Exactly-once targets for ``foreachBatch``.
 
 A micro-batch can be delivered again after a failure (same id, same rows).
-Both sinks here make that harmless: the keyed upsert records applied batch
-ids in its ledger and skips a batch it has seen, and the partitioned append
-overwrites the batch's own folder, so a replay replaces rather than adds.
+Both sinks here make that harmless: each writes a micro-batch into a folder
+of its own id with overwrite, so a replay replaces rather than adds.
 """
 
 from __future__ import annotations
@@ -14,35 +13,66 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlog.operators.upsert import BatchLedgerTable
 
 
 class KeyedUpsert:
-    """Replaces the rows of the keys present in each micro-batch.
-
-    Meant for aggregations in update mode, whose micro-batches hold the new
-    full value of every key that changed.
+    """Keeps the latest row of every key written by an update-mode aggregation.
+
+    Update-mode micro-batches hold the new full value of every key that
+    changed. Each micro-batch is stored as it is, under
+    ``<root>/changes/batch=<id>``; a replayed batch overwrites its own folder.
+    The current table is the latest row of each key: the last compacted
+    snapshot plus every change folder after it. Every ``compact_every``
+    batches the current table is written as a new snapshot, under
+    ``<root>/snapshots/upto=<id>``, so a micro-batch costs a write of its own
+    changed rows and reads stay bounded.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        self.table = BatchLedgerTable(spark, root, schema, batch_type="long")
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], compact_every: int = 50):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
         self.keys = list(keys)
         self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+        self.compact_every = compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if not self.table.ledger().where(F.col("batch") == batch_id).isEmpty():
-            return
-        changed = changed.select(*self.columns).persist()
+        changed.select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.latest(upto=batch_id).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={batch_id}")
+
+    def _snapshot(self, upto: int | None) -> tuple[DataFrame, int]:
+        """The newest snapshot taken at or before batch ``upto``, with its batch id."""
         try:
-            current = self.table.current()
-            merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-            self.table.commit(merged, spark.createDataFrame([(batch_id,)], "batch long"))
-        finally:
-            changed.unpersist()
+            snapshots = self.spark.read.parquet(f"{self.root}/snapshots")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema), -1
+        if upto is not None:
+            snapshots = snapshots.where(F.col("upto") <= upto)
+        newest = snapshots.select(F.max("upto")).first()[0]
+        if newest is None:
+            return self.spark.createDataFrame([], self.schema), -1
+        return snapshots.where(F.col("upto") == newest).select(*self.columns), newest
+
+    def latest(self, upto: int | None = None) -> DataFrame:
+        """The latest row of every key, over batches up to ``upto`` (default: all)."""
+        base, since = self._snapshot(upto)
+        rows = base.withColumn("_batch", F.lit(since).cast("long"))
+        try:
+            changes = self.spark.read.parquet(f"{self.root}/changes").where(F.col("batch") > since)
+            if upto is not None:
+                changes = changes.where(F.col("batch") <= upto)
+            rows = rows.unionByName(changes.select(*self.columns, F.col("batch").cast("long").alias("_batch")))
+        except AnalysisException:
+            pass
+        newest = F.max_by(F.struct(*self.columns), "_batch")
+        values = [c for c in self.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(newest.alias("_row")).select(
+            *self.keys, *[F.col("_row").getField(c).alias(c) for c in values]
+        ).select(*self.columns)
 
     def read(self) -> DataFrame:
-        return self.table.current()
+        return self.latest()
 
 
 class BatchFolders:

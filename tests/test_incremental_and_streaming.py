@@ -88,3 +88,16 @@ def test_streaming_word_counts_equal_batch(spark, tmp_path):
     lines = spark.createDataFrame(rows, TEXT_LINES_SCHEMA)
     expected = sorted(map(tuple, tokenize(lines).groupBy("word").count().collect()))
     assert sorted(map(tuple, S.word_counts_table(spark, out).collect())) == expected
+
+
+def test_keyed_upsert_replays_and_compacts(spark, tmp_path):
+    from lexlog.streaming.sinks import KeyedUpsert
+
+    sink = KeyedUpsert(spark, str(tmp_path / "table"), "key string, n bigint", ["key"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("c", 6)], [("a", 3)]]
+    for batch_id, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "key string, n bigint"), batch_id)
+        if batch_id == 2:  # a replayed micro-batch is harmless
+            sink(spark.createDataFrame(rows, "key string, n bigint"), batch_id)
+    assert sorted(map(tuple, sink.read().collect())) == [("a", 3), ("b", 7), ("c", 6)]
+    assert sorted(map(tuple, sink.latest(upto=2).collect())) == [("a", 2), ("b", 1), ("c", 5)]
