@@ -24,7 +24,7 @@ from lexlog.operators.sessions import traffic_spikes as spikes_of
 from lexlog.plans import jobs
 from lexlog.plans.reference_sql import PARSED_ACCESS_LOG, REQUEST_FIELDS, is_address, is_domain
 from lexlog.plans.reference_sql import utf16_key as sql_utf16
-from lexlog.session import scratch_path
+from lexlog.session import checkpoint_root, scratch_path
 from lexlog.sources.tables import access_lines, table_path
 
 
@@ -79,8 +79,13 @@ CDN_BILLING_JOB_SQL = _BILL_OF.format(keys="host", source=PARSED_ACCESS_LOG)
 
 
 def bill_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(host, line)``: the labelled report line per host, also written in host order."""
-    bill = B.cdn_bill(_requests(spark, tables_dir))
+    """``(host, line)``: the labelled report line per host, also written in host order.
+
+    The bill (one row per host) is checkpointed, so the written report and
+    the returned lines come from one parse of the log.
+    """
+    checkpoint_root(spark)
+    bill = B.cdn_bill(_requests(spark, tables_dir)).checkpoint()
     jobs.write_bill_report(bill, scratch_path(spark, "bill-report"))
     return B.bill_report_line(bill)
 
