@@ -6,9 +6,11 @@ intersection, which decides.
 
 Which pairs to count follows from the first shingles of many random orders: documents that
 agree on one band of four first shingles are candidates. At the similarity asked for, a pair agrees on no band
-with a probability below one in a million. Documents with the same shingles are one class from the start,
-and inside a band a class is first compared with a few pivots only, because groups, not pairs, are
-the result. What is left between different groups is then compared pair by pair.
+with a probability below one in a million. Documents with the same shingles are one class from the start.
+
+Groups, not pairs, are the result, so the members of a band are not compared pair by pair. They meet a few pivots: the
+most central member, others in changing orders, and, where a band still holds several groups,
+the most central member of another group. The work grows with the number of documents, however large a group is.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from lexlog.llm.tables import read, stored
 BANDS, BAND_ORDERS = 40, 4
 ORDERS = BANDS * BAND_ORDERS
 LEAST_AGREEING = 92  # of 160; similar pairs agree on 120, and five deviations below that is still above 92
-FRAGMENTS = 16
-PIVOTS = [0, 0x2AAAAAAAAAAAAAAA, 0x0F0F0F0F0F0F0F0F, 0x3333333333333333]  # bit masks that order ids anew
+FRAGMENTS = 4
+PIVOT_ORDERS = 8
+
+# The member that shares its bands with most others, as a rule the text that the others are edits of.
+CENTRAL = "max(struct(weight, -doc_id AS id))"
+CENTRAL_OF_GROUP = "max(struct(weight, -doc_id AS id, group))"
 
 SIGNATURE = "doc_id long, n_shingles long, s1 long, s2 long, sketch binary, bands array<long>"
 
@@ -101,7 +107,7 @@ def fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     shingles = np.unique(in_order(hashes.of(text)))
                     if int(shingles.sum(dtype=np.uint64).view(np.int64)) != s1:
                         continue  # another text under the same id
-                    number = (shingles >> np.uint64(60)).astype(int)
+                    number = (shingles >> np.uint64(62)).astype(int)
                     ends = np.searchsorted(number, np.arange(FRAGMENTS + 1))
                     rows += [(doc_id, i, shingles[ends[i] : ends[i + 1]].view(np.int64)) for i in range(FRAGMENTS) if ends[i] < ends[i + 1]]
                 yield pd.DataFrame(rows, columns=["doc_id", "fragment", "shingles"])
@@ -125,6 +131,11 @@ def similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     return shared.filter(F.expr(f"100 * shared >= {SIMILARITY_PERCENT} * (n_a + n_b - shared)")).select("a", "b")
 
 
+def paired(met: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, from rows of a document and the pivot it meets."""
+    return met.filter("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """The group of near copies that every document belongs to.
 
@@ -141,30 +152,31 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     classes = stored(usable.join(lowest, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]), "classes")
 
     members = classes.select("doc_id", F.explode("bands").alias("band"))
-    mask = F.element_at(F.array(*[F.lit(m).cast("long") for m in PIVOTS]), (F.pmod("band", F.lit(len(PIVOTS))) + 1).cast("int"))
+    mask = F.xxhash64(F.pmod("band", F.lit(PIVOT_ORDERS)))  # orders the ids anew, so that documents meet different pivots
     ordered = F.col("doc_id").bitwiseXOR(mask)
-    full = members.groupBy("band").agg(F.min(ordered).alias("pivot"), F.count("*").alias("n")).filter("n > 1").select("band", "pivot")
-    crowded = stored(members.join(full, "band").select("band", "doc_id", F.col("pivot").bitwiseXOR(mask).alias("pivot")), "bands")
-    pairs = crowded.filter("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-    tried = stored(agreeing(pairs, classes), "pairs")
+    full = members.groupBy("band").agg(F.min(ordered).alias("pivot"), F.count("*").alias("n")).filter("n > 1")
+    crowded = stored(members.join(full, "band").select("band", "doc_id", "n", F.col("pivot").bitwiseXOR(mask).alias("pivot")), "bands")
+    weights = crowded.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    weighed = stored(crowded.join(weights, "doc_id").select("band", "doc_id", "weight", "pivot"), "bands")
+    central = weighed.groupBy("band").agg(F.expr(CENTRAL).alias("centre")).select("band", (-F.col("centre.id")).alias("pivot"))
+    met = weighed.select("doc_id", "pivot").unionByName(weighed.drop("pivot").join(central, "band").select("doc_id", "pivot"))
+    tried = stored(agreeing(paired(met), classes), "pairs")
     links = stored(similar(tried, docs, classes), "links")
     groups = stored(components(links), "groups")
 
-    # Bands that still hold several groups: compare members of different groups that have not met.
-    placed = crowded.select("band", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
-    )
-    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    placed = stored(placed.join(mixed, "band"), "bands")
-    other = placed.select("band", F.col("doc_id").alias("other"), F.col("group").alias("other_group"))
-    left = (
-        placed.join(other, (placed["band"] == other["band"]) & (F.col("group") < F.col("other_group")))
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        .distinct()
-        .join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    # Bands that still hold several groups: every member meets the most central member of another group.
+    placed = stored(
+        weighed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", "weight", F.coalesce("component", "doc_id").alias("group")
+        ),
+        "bands",
     )
-    rest = stored(agreeing(left, classes), "pairs")
-    more = stored(similar(rest, docs, classes), "links")
+    top = placed.groupBy("band").agg(F.expr(CENTRAL_OF_GROUP).alias("top"), F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = stored(placed.join(top.filter("low < high").select("band", "top"), "band"), "bands")
+    second = mixed.filter(F.col("group") != F.col("top.group")).groupBy("band").agg(F.expr(CENTRAL_OF_GROUP).alias("second"))
+    pivot = F.when(F.col("group") == F.col("top.group"), F.col("second.id")).otherwise(F.col("top.id"))
+    left = paired(mixed.join(second, "band").select("doc_id", (-pivot).alias("pivot"))).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    more = stored(similar(stored(agreeing(left, classes), "pairs"), docs, classes), "links")
     if more.take(1):
         groups = stored(components(links.unionByName(more)), "groups")
 
