@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lexlog.llm.tables import fold, labelled_sample, read
 
-LABELLED_ROWS = 1500  # of each label, at most
+LABELLED_ROWS = 1200  # of each label, at most
 LANDMARKS = 300
 REJECT = 0.7
 FALSE_ALARM = 5
@@ -98,9 +98,10 @@ def kernel_map(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found.append((codes[at] * CODES + codes[at + i]) * CODES + codes[at + j])
         weights.append(np.full(len(at), DECAY ** (j - 2)))
     columns, column = np.unique(np.concatenate(found), return_inverse=True)
-    out = np.zeros((len(strings), len(columns)))
+    out = np.zeros((len(strings), len(columns)), dtype=np.float32)
     np.add.at(out, (np.concatenate(rows), column), np.concatenate(weights))
-    return out / lengths_norm(np.diff(np.r_[starts, len(codes)]) - (SPAN - 1))[:, None], columns
+    out /= lengths_norm(np.diff(np.r_[starts, len(codes)]) - (SPAN - 1))[:, None]
+    return out, columns
 
 
 def without_copies(bags: list[set[str]], sketch: int = 12) -> list[set[str]]:
@@ -197,11 +198,11 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> Toxic
     for _ in range(rounds):
         rows, columns = kernel_map(positive + negative)
         landmarks = rows[: len(positive) + LANDMARKS]
-        values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-        keep = values > 1e-4
+        values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
+        keep = values > 1e-3
         whiten = vectors[:, keep] / np.sqrt(values[keep])
         y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
-        learned = fit_svm(rows @ (landmarks.T @ whiten), y)
+        learned = fit_svm((rows @ landmarks.T) @ whiten, y)
         table = np.zeros(CODES**3)
         table[columns] = landmarks.T @ (whiten @ learned[:-1])
 
@@ -213,7 +214,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> Toxic
         least = cuts[wrong <= wrong.min() + 1e-12]
         if best is None or wrong.min() < best[0]:
             best = wrong.min(), table, float(least[len(least) // 2])
-        hardest = np.argsort(-string_scores(clean_strings, table), kind="stable")[: 2 * LANDMARKS]
+        hardest = np.argsort(-string_scores(clean_strings, table), kind="stable")[:LANDMARKS]
         negative = sorted({*negative, *(clean_strings[i] for i in hardest)})
     return ToxicityModel(best[1], best[2], 6.0)
 
