@@ -64,9 +64,9 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         ),
         "replies",
     )
-    levels = [nodes]
+    levels, longest = [nodes], nodes.count().bit_length() + 1
     while (open_ends := levels[-1].filter(F.col("above").isNotNull())).take(1):
-        if len(levels) > 50:
+        if len(levels) > longest:
             raise ValueError("replies form a ring")
         up = levels[-1].select("conv_id", F.col("message_id").alias("above"), F.col("above").alias("_above"), F.col("total").alias("_total"), F.col("steps").alias("_steps"))
         further = open_ends.join(up, ["conv_id", "above"]).select(

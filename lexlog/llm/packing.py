@@ -24,6 +24,7 @@ SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 ITEMS_PER_GROUP = 6_000
 CACHED_WORDS = 500_000
+TARGETS = 64  # fullest sequences that each one tries to fill up per round
 ODD_SPACES = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
 
 
@@ -118,8 +119,8 @@ def improve(bins: list[list[int]], size: list[int], capacity: int) -> None:
     while changed and sum(map(bool, bins)) > fewest:
         changed = False
         order = sorted((b for b in range(len(bins)) if bins[b] and fill[b] < capacity), key=lambda b: fill[b])
-        for source in order[: max(1, len(order) // 8)]:
-            for target in reversed(order):
+        for source in order:
+            for target in order[: -TARGETS - 1 : -1]:
                 if target == source or fill[target] < fill[source] or not bins[source] or fill[target] == capacity:
                     continue
                 step = best_step(bins[source], bins[target], size, capacity - fill[target])
