@@ -50,9 +50,11 @@ def price_usage(usage: DataFrame, per_request: float = PER_REQUEST, per_gb: floa
     )
 
 
-def cdn_bill(requests: DataFrame, per_request: float = PER_REQUEST, per_gb: float = PER_GB) -> DataFrame:
-    """One bill row per host: served requests and bytes, volume and cost."""
-    return price_usage(served_usage(requests), per_request, per_gb).select(
+def cdn_bill(
+    requests: DataFrame, per_request: float = PER_REQUEST, per_gb: float = PER_GB, billed_status: int = BILLED_STATUS
+) -> DataFrame:
+    """One bill row per host: requests and bytes with the billed status, volume and cost."""
+    return price_usage(served_usage(requests, billed_status=billed_status), per_request, per_gb).select(
         "host", "served_requests", "served_bytes", "volume_gb", "cost"
     )
 

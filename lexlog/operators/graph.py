@@ -85,6 +85,8 @@ def stationary_rank(
         total = n_nodes * teleport + damping * inflow_sum
         if damping * (inflow_sum - previous_sum) < tolerance * total:
             break
+    else:
+        raise RuntimeError("the word scores have not settled")
     links.unpersist()
     total = n_nodes * teleport + damping * inflow_sum
     x = F.lit(teleport) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))

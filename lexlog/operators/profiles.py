@@ -117,21 +117,28 @@ def crawler_scores(requests: DataFrame) -> DataFrame:
     ).withColumn("is_crawler", F.col("score") >= 0.5)
 
 
-def hourly_profiles(requests: DataFrame, min_requests: int) -> DataFrame:
-    """Per host: its share of requests in each UTC hour of the day (h00..h23)."""
+def hourly_profiles(requests: DataFrame) -> DataFrame:
+    """Per host with a timed request: its share of requests in each UTC hour of the day (h00..h23)."""
     hour_of_day = F.pmod(F.floor(F.col("event_us") / MICROS_PER_HOUR), F.lit(24)).cast("int")
     counts = requests.select("host", hour_of_day.alias("hod")).groupBy("host").pivot("hod", list(range(24))).count()
     cols = [F.coalesce(F.col(str(h)), F.lit(0)) for h in range(24)]
     total = sum(cols[1:], cols[0])
-    shares = counts.select("host", total.alias("requests"), *[(c / total).alias(f"h{h:02d}") for h, c in enumerate(cols)])
-    return shares.where(F.col("requests") >= min_requests)
+    # Hosts without a timed request divide by null here and are dropped after it.
+    whole = F.nullif(total, F.lit(0))
+    shares = counts.select("host", total.alias("requests"), *[(c / whole).alias(f"h{h:02d}") for h, c in enumerate(cols)])
+    return shares.where(F.col("requests") > 0)
 
 
-def traffic_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
-    """``(host, cluster, requests, peak_hour, distance)`` from k-means over hourly profiles."""
+def traffic_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 500) -> DataFrame:
+    """``(host, cluster, requests, peak_hour, distance)`` from k-means over hourly profiles.
+
+    Centres are refined until they settle; running out of rounds is an error.
+    """
     features = [f"h{h:02d}" for h in range(24)]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError("the cluster centres have not settled")
     assigned = model.transform(vectors)
     peak = F.array_position(F.array(*[F.col(c) for c in features]), F.array_max(F.array(*[F.col(c) for c in features]))) - 1
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in centre]) for centre in model.clusterCenters()])

@@ -19,7 +19,6 @@ from lexlog.operators import profiles as R
 from lexlog.operators.access import parse_request_fields
 from lexlog.sources.tables import access_lines, text_lines
 
-CLUSTER_MIN_REQUESTS = 10
 FORECAST_MIN_REQUESTS = 100
 
 
@@ -38,9 +37,9 @@ def crawler_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(host, cluster, requests, peak_hour, distance)`` for hosts with 10+ timed requests."""
+    """``(host, cluster, requests, peak_hour, distance)`` for every host with a timed request."""
     # Untimed rows have no hour of day and count in no profile column.
-    return R.traffic_clusters(R.hourly_profiles(_requests_with_agents(spark, tables_dir), CLUSTER_MIN_REQUESTS))
+    return R.traffic_clusters(R.hourly_profiles(_requests_with_agents(spark, tables_dir)))
 
 
 def request_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlog.operators.access import domain_requests, host_request_counts, parse_access_log
-from lexlog.operators.billing import PER_GB, PER_REQUEST, bill_report_line, cdn_bill
+from lexlog.operators.billing import BILLED_STATUS, PER_GB, PER_REQUEST, bill_report_line, cdn_bill
 from lexlog.operators.ranking import sort_by_key, top_k
 from lexlog.operators.words import count_distinct_words, filter_by_length, tokenize, word_counts
 from lexlog.session import checkpoint_root
-from lexlog.sources.counts import read_counts, write_counts, write_summary
+from lexlog.sources.counts import write_counts, write_summary
 from lexlog.sources.text_files import read_lines, write_lines
 
 TOP_WORDS = 100
@@ -55,16 +55,16 @@ def run_top_words(
 ) -> DataFrame:
     """Saves the full word count table, then ranks it and saves the top k.
 
-    The ranking reads the saved table back, so the count stage is not
-    recomputed and the top-k stage survives the loss of executors that held
-    the counting shuffle. Returns the top-k rows ``(word, n)``.
+    The counts are checkpointed, so saving and ranking share one count and survive lost
+    executors. The saved table is in key order (UTF-16). Ranking uses the typed table, so every word comes out
+    exactly as written. Returns the top-k rows ``(word, n)``.
     """
-    counts = word_counts(tokenize(read_input_lines(spark, input_path)))
-    write_counts(counts, "word", count_dir)
-    best = top_k(read_counts(spark, count_dir, "words", count_type="bigint"), "key", k)
-    write_counts(best, "key", result_dir, single_file=True)
-    # The saved result holds only k lines, so returning it costs nothing more.
-    return read_counts(spark, result_dir, "words", count_type="bigint").select(F.col("key").alias("word"), "n")
+    checkpoint_root(spark)
+    counts = word_counts(tokenize(read_input_lines(spark, input_path))).checkpoint()
+    write_counts(sort_by_key(counts, "word", utf16=True), "word", count_dir)
+    best = top_k(counts, "word", k)
+    write_counts(best, "word", result_dir, single_file=True)
+    return best
 
 
 def count_words_of_length(
@@ -113,10 +113,14 @@ def write_bill_report(bill: DataFrame, path: str) -> None:
 
 
 def cdn_bill_of_lines(
-    lines: DataFrame, per_request: float = PER_REQUEST, per_gb: float = PER_GB, line_col: str = "line"
+    lines: DataFrame,
+    per_request: float = PER_REQUEST,
+    per_gb: float = PER_GB,
+    line_col: str = "line",
+    billed_status: int = BILLED_STATUS,
 ) -> DataFrame:
     """The bill of raw log lines: one row per host, see ``lexlog.operators.billing.cdn_bill``."""
-    return cdn_bill(parse_access_log(lines, keep=(), line_col=line_col), per_request, per_gb)
+    return cdn_bill(parse_access_log(lines, keep=(), line_col=line_col), per_request, per_gb, billed_status)
 
 
 def domain_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -140,7 +144,7 @@ def run_top_domains(
     """
     checkpoint_root(spark)
     counts = domain_counts(read_input_lines(spark, input_path)).checkpoint()
-    write_counts(counts, "host", count_dir)
+    write_counts(sort_by_key(counts, "host", utf16=True), "host", count_dir)
     best = top_k(counts, "host", k)
     write_counts(best, "host", result_dir, single_file=True)
     return best

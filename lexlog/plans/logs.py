@@ -18,7 +18,7 @@ from lexlog.operators import access as P
 from lexlog.operators import billing as B
 from lexlog.operators.deliveries import dedup_deliveries as dedup_rows
 from lexlog.operators.deliveries import delivery_gaps as gaps
-from lexlog.operators.ranking import ranked
+from lexlog.operators.ranking import ranked, sort_by_key
 from lexlog.operators.sessions import host_sessions as sessions_of
 from lexlog.operators.sessions import traffic_spikes as spikes_of
 from lexlog.plans import jobs
@@ -78,8 +78,16 @@ def cdn_billing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 CDN_BILLING_JOB_SQL = _BILL_OF.format(keys="host", source=PARSED_ACCESS_LOG)
 
 
+def partial_content_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bill of partial responses (status 206), such as video segments, for every client host."""
+    return B.cdn_bill(_requests(spark, tables_dir), billed_status=206)
+
+
+PARTIAL_CONTENT_BILL_SQL = CDN_BILLING_JOB_SQL.replace("status = 200", "status = 206")
+
+
 def bill_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(host, line)``: the labelled report line per host, also written in host order.
+    """``(host, line)``: the labelled report line per host, in host order, also written as a report.
 
     The bill (one row per host) is checkpointed, so the written report and
     the returned lines come from one parse of the log.
@@ -87,7 +95,7 @@ def bill_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     bill = B.cdn_bill(_requests(spark, tables_dir)).checkpoint()
     jobs.write_bill_report(bill, scratch_path(spark, "bill-report"))
-    return B.bill_report_line(bill)
+    return B.bill_report_line(sort_by_key(bill, "host"))
 
 
 def cdn_bill_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

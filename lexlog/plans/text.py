@@ -124,6 +124,24 @@ WHERE rank <= {TOP_PER_COLLECTION}
 """
 
 
+def word_length_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(collection, byte_length, n_words, n_tokens)``: distinct words and occurrences per UTF-8 length."""
+    lines = text_lines(spark, tables_dir).select(W.collection_of("doc_path").alias("collection"), "line")
+    counts = W.tokenize(lines, keep=["collection"]).groupBy("collection", "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("collection", F.octet_length("word").alias("byte_length")).agg(
+        F.count(F.lit(1)).alias("n_words"), F.sum("n").alias("n_tokens")
+    )
+
+
+WORD_LENGTH_BY_COLLECTION_SQL = f"""
+SELECT collection, CAST(strlen(word) AS INTEGER) AS byte_length, count(*) AS n_words, sum(n) AS n_tokens
+FROM (SELECT collection, word, count(*) AS n FROM (
+        SELECT split_part(doc_path, '/', 2) AS collection, unnest({words_of('line')}) AS word FROM text_lines)
+      GROUP BY ALL)
+GROUP BY ALL
+"""
+
+
 def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_path, n_lines, n_null, n_tokens, n_words, n_bytes)`` per document."""
     return W.document_stats(text_lines(spark, tables_dir))
