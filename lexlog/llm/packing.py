@@ -9,6 +9,7 @@ fall away.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -24,8 +25,9 @@ SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 ITEMS_PER_GROUP = 6_000
 CACHED_WORDS = 500_000
-TARGETS = 64  # fullest sequences that each one tries to fill up per round
-ODD_SPACES = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
+MARKS = (",", ".")
+TARGETS = 8  # fullest sequences that each one tries to fill up per round
+ODD_SPACES = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
@@ -36,6 +38,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep every core busy
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -43,14 +46,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # Four control characters separate words for Python but not for the tokenizer.
-        split = [[t] if t.translate(ODD_SPACES) != t else t.split() for t in texts]
+        split = [[t] if any(c in t for c in ODD_SPACES) else t.split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = sorted(set().union(*split) - self.known.keys())
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
+        new = set().union(*split) - self.known.keys()
+        # The mark after a word is a token of its own, so the word is encoded without it.
+        marked = {w for w in new if w[-1:] in MARKS and w[:-1].isalpha()}
+        plain = list((new - marked | {w[:-1] for w in marked} | set(MARKS)) - self.known.keys())
+        for start in range(0, len(plain), 20_000):
+            part = plain[start : start + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
