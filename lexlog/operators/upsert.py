@@ -1,29 +1,28 @@
 """A keyed result table kept current by merging batches, each applied once.
 
-Spark's built-in Parquet writer has no MERGE, so the table is stored as
-numbered snapshots plus an append-only ledger of applied batches:
+Spark's built-in Parquet writer has no MERGE, so every commit writes folders of its own:
 
-    <root>/snapshots/version=<n>/   the whole table after commit n
-    <root>/ledger/                  one row (version, batch) per applied batch
+    <root>/ledger/commit=<id>/      the batches that the commit applies
+    <root>/snapshots/commit=<id>/   the whole table after it
+    <root>/commits/                 one row, in one file, for each finished commit
 
-A commit first writes the new snapshot, then appends its ledger rows; the
-ledger append is the commit point. The current version is the highest one in
-the ledger, so a snapshot written by a run that stopped before its ledger
-append is ignored and simply rewritten on resume. A batch found in the
-ledger is skipped, which makes applying it again a no-op.
-
-Merging sums the batch into the previous snapshot with a union and a grouped
-aggregation, so hot keys are combined map-side and no join is needed.
+The row in ``commits`` is written last. It names the commit before it and says how many batches
+the ledger holds. A commit counts only if that row is there and its ledger is complete, so a run that
+stops anywhere, or a lost ledger file, leads back to the last good commit, and what came after is applied again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexlog.sources.tables import read_if_present
+
+COMMITS = "commit string, previous string, batches bigint"
+
 
 class BatchLedgerTable:
     """Snapshots and ledger of one keyed table under ``root``."""
@@ -34,39 +33,48 @@ class BatchLedgerTable:
         self.schema = schema
         self.batch_type = batch_type
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshots/version={version}"
-
-    def ledger(self) -> DataFrame:
-        """``(version, batch)`` of every committed batch; empty before the first commit."""
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"version long, batch {self.batch_type}")
-
-    def version(self, ledger: DataFrame | None = None) -> int:
-        ledger = self.ledger() if ledger is None else ledger
-        return ledger.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
-
-    def current(self, version: int | None = None) -> DataFrame:
-        """The table as of the last commit (or ``version``); empty with ``schema`` before any."""
-        version = self.version() if version is None else version
-        if version == 0:
+    def commits(self) -> list[str]:
+        """Ids of the commits that count, first to last; one for each run that found new batches."""
+        ledger = read_if_present(self.spark, f"{self.root}/ledger", f"batch {self.batch_type}, commit string")
+        complete = ledger.groupBy("commit").agg(F.count(F.lit(1)).alias("batches"))
+        finished = read_if_present(self.spark, f"{self.root}/commits", COMMITS).join(complete, ["commit", "batches"])
+        following = {row.previous: row.commit for row in finished.collect()}
+        chain = [""]
+        while chain[-1] in following:
+            chain.append(following[chain[-1]])
+        return chain[1:]
+
+    def applied(self) -> DataFrame:
+        """``(batch)`` of every batch merged so far."""
+        ledger = read_if_present(self.spark, f"{self.root}/ledger", f"batch {self.batch_type}, commit string")
+        return ledger.where(F.col("commit").isin(self.commits())).select("batch")
+
+    def current(self) -> DataFrame:
+        """The table as of the last commit; empty before any."""
+        commits = self.commits()
+        if not commits:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
-
-    def commit(self, table: DataFrame, batches: DataFrame, version: int | None = None) -> int:
-        """Writes ``table`` as snapshot ``version`` (default: the next) and records ``batches``."""
-        version = self.version() + 1 if version is None else version
-        table.write.mode("overwrite").parquet(self.snapshot_path(version))
-        batches.select(F.lit(version).cast("long").alias("version"), F.col("batch").cast(self.batch_type)).write.mode(
-            "append"
-        ).parquet(self.ledger_path)
-        return version
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/commit={commits[-1]}")
+
+    def apply(self, batches: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merges those of ``batches`` (one column, ``batch``) not yet applied, all in one commit.
+
+        ``merge(current, new)`` returns the table after the batches in ``new``.
+        Returns False when there was nothing to apply.
+        """
+        previous = (self.commits() or [""])[-1]
+        commit = uuid.uuid4().hex
+        ledger = f"{self.root}/ledger/commit={commit}"
+        waiting = batches.where(F.col("batch").isNotNull()).distinct().join(self.applied(), "batch", "left_anti")
+        waiting.write.parquet(ledger)
+        new = self.spark.read.schema(f"batch {self.batch_type}").parquet(ledger)
+        count = new.count()
+        if not count:
+            return False
+        merge(self.current(), new).write.parquet(f"{self.root}/snapshots/commit={commit}")
+        done = self.spark.createDataFrame([(commit, previous, count)], COMMITS)
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        return True
 
 
 def merge_sums(current: DataFrame, increments: DataFrame, keys: list[str], sums: list[str], maxes: list[str] = ()) -> DataFrame:
@@ -75,33 +83,3 @@ def merge_sums(current: DataFrame, increments: DataFrame, keys: list[str], sums:
     return both.groupBy(*keys).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in sums], *[F.max(c).alias(c) for c in maxes]
     )
-
-
-def apply_pending(
-    table: BatchLedgerTable,
-    pending: Callable[[DataFrame], list],
-    increments: Callable[[list, DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    max_commits: int | None = None,
-) -> int:
-    """Commits batches until none is pending; returns the number of commits.
-
-    ``pending(ledger)`` lists the next group of batch ids not in the ledger,
-    in application order and bounded in size by the caller (empty when all
-    are applied); ``increments(ids, group)`` turns that group, given also as
-    a one-column DataFrame ``batch``, into the rows to merge; ``merge`` folds
-    them into the current table. The same listed ids go to the snapshot and
-    to the ledger. ``max_commits`` stops early, as a stopped job would.
-    """
-    commits = 0
-    while max_commits is None or commits < max_commits:
-        ledger = table.ledger().cache()
-        version = table.version(ledger)
-        ids = pending(ledger)
-        ledger.unpersist()
-        if not ids:
-            break
-        group = table.spark.createDataFrame([(b,) for b in ids], f"batch {table.batch_type}")
-        table.commit(merge(table.current(version), increments(ids, group)), group, version + 1)
-        commits += 1
-    return commits

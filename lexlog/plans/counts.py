@@ -102,12 +102,11 @@ FROM ({_RELOADED}) GROUP BY kind, key HAVING count(DISTINCT n) >= 2
 def count_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(key, n)``: the corpus word counts written as key<TAB>n text and read back.
 
-    The folder is reloaded with the saved-count rules, whose counts are
-    32-bit: a word occurring 2^31 times or more fails the reload.
+    The folder is reloaded with the saved-count rules, but with 64-bit counts, which large corpora reach.
     """
     path = scratch_path(spark, "word-count-table")
     write_counts(word_counts(tokenize(text_lines(spark, tables_dir))), "word", path)
-    return read_counts(spark, path, "words")
+    return read_counts(spark, path, "words", count_type="bigint")
 
 
 COUNT_TABLE_ROUND_TRIP_SQL = f"""

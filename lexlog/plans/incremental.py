@@ -3,7 +3,7 @@
 * the running CDN bill per host, merged from daily batches of log lines
   (batch = UTC date of ``ingested_at``, applied in date order);
 * the corpus word table with document frequencies, merged from new documents
-  (batch = one ``doc_path``, applied in path order, many per commit).
+  (batch = one ``doc_path``; all that are new go into one commit).
 
 Both keep a ledger of applied batches next to the table, skip batches already
 applied and resume after a stop from the first batch not yet applied.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lexlog.operators.access import parse_access_log
 from lexlog.operators.billing import price_usage, served_usage
-from lexlog.operators.upsert import BatchLedgerTable, apply_pending, merge_sums
+from lexlog.operators.upsert import BatchLedgerTable, merge_sums
 from lexlog.operators.words import tokenize
 from lexlog.plans.reference_sql import REQUEST_FIELDS, words_of
 from lexlog.session import scratch_path
@@ -26,39 +26,32 @@ from lexlog.sources.tables import access_lines, text_lines
 
 BILL_STATE = "host string, served_requests bigint, served_bytes bigint, last_batch date"
 WORD_STATE = "word string, n bigint, n_docs bigint"
-DOCUMENTS_PER_COMMIT = 100_000
 
 
 def bill_upsert(spark: SparkSession, lines: DataFrame, state_root: str, max_commits: int | None = None) -> DataFrame:
-    """Merges every pending daily batch of ``lines`` into the running bill.
+    """Merges every pending daily batch of ``lines`` into the running bill, one commit a day, in date order.
 
     Returns ``(host, served_requests, served_bytes, volume_gb, cost,
-    last_batch)``, priced from the merged integer sums.
+    last_batch)``, priced from the merged integer sums. ``max_commits`` stops early, as a stopped job would.
     """
     table = BatchLedgerTable(spark, state_root, BILL_STATE, batch_type="date")
-    # The batch days are listed once; their number is bounded by the calendar,
+    # The days are listed once; their number is bounded by the calendar,
     # not by the data, so each commit reads only its own day's rows.
-    days = [r[0] for r in lines.select(F.to_date("ingested_at")).distinct().orderBy(1).collect() if r[0] is not None]
+    arrived = lines.select(F.to_date("ingested_at").alias("batch")).where("batch IS NOT NULL").distinct()
+    days = [r[0] for r in arrived.join(table.applied(), "batch", "left_anti").orderBy("batch").collect()]
 
-    def pending(ledger: DataFrame) -> list:
-        applied = {r[0] for r in ledger.select("batch").collect()}
-        return [d for d in days if d not in applied][:1]
-
-    def increments(ids: list, group: DataFrame) -> DataFrame:
-        batch_day: dt.date = ids[0]
-        start = dt.datetime.combine(batch_day, dt.time())
+    def merge_day(day: dt.date, current: DataFrame) -> DataFrame:
+        start = dt.datetime.combine(day, dt.time())
         # A range on the raw column lets Parquet skip row groups of other days.
         todays = lines.where(
             (F.col("ingested_at") >= F.lit(start.isoformat(" ")).cast("timestamp_ntz"))
             & (F.col("ingested_at") < F.lit((start + dt.timedelta(days=1)).isoformat(" ")).cast("timestamp_ntz"))
         )
-        usage = served_usage(parse_access_log(todays, keep=()))
-        return usage.withColumn("last_batch", F.lit(batch_day))
-
-    def merge(current: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_sums(current, new, ["host"], ["served_requests", "served_bytes"], ["last_batch"])
+        usage = served_usage(parse_access_log(todays, keep=())).withColumn("last_batch", F.lit(day))
+        return merge_sums(current, usage, ["host"], ["served_requests", "served_bytes"], ["last_batch"])
 
-    apply_pending(table, pending, increments, merge, max_commits)
+    for day in days[:max_commits]:
+        table.apply(spark.createDataFrame([(day,)], "batch date"), lambda current, _, day=day: merge_day(day, current))
     return price_usage(table.current()).select(
         "host", "served_requests", "served_bytes", "volume_gb", "cost", "last_batch"
     )
@@ -69,38 +62,20 @@ def incremental_bill_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bill_upsert(spark, access_lines(spark, tables_dir), scratch_path(spark, "bill-state"))
 
 
-def word_counts_upsert(
-    spark: SparkSession,
-    lines: DataFrame,
-    state_root: str,
-    documents_per_commit: int = DOCUMENTS_PER_COMMIT,
-    max_commits: int | None = None,
-) -> DataFrame:
-    """Merges every pending document of ``lines`` into the word table.
+def word_counts_upsert(spark: SparkSession, lines: DataFrame, state_root: str) -> DataFrame:
+    """Merges every document of ``lines`` that is not yet applied into the word table, all in one commit.
 
-    Documents are taken in path order, up to ``documents_per_commit`` per
-    commit; each is applied whole in one commit, never split. Returns
-    ``(word, n, n_docs)``.
+    Returns ``(word, n, n_docs)``.
     """
     table = BatchLedgerTable(spark, state_root, WORD_STATE)
 
-    def pending(ledger: DataFrame) -> list:
-        docs = lines.select(F.col("doc_path").alias("batch")).distinct()
-        waiting = docs.join(ledger.select("batch"), "batch", "left_anti")
-        # At most documents_per_commit paths reach the driver per commit.
-        return [r[0] for r in waiting.orderBy("batch").limit(documents_per_commit).collect()]
-
-    def increments(ids: list, group: DataFrame) -> DataFrame:
-        # The group holds at most documents_per_commit paths, so it is broadcast.
-        chosen = F.broadcast(group.withColumnRenamed("batch", "doc_path"))
-        words = tokenize(lines.join(chosen, "doc_path", "left_semi"), keep=["doc_path"])
-        per_doc = words.groupBy("word", "doc_path").agg(F.count(F.lit(1)).alias("c"))
-        return per_doc.groupBy("word").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_docs"))
-
     def merge(current: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_sums(current, new, ["word"], ["n", "n_docs"])
+        arrived = lines.join(new.withColumnRenamed("batch", "doc_path"), "doc_path", "left_semi")
+        per_doc = tokenize(arrived, keep=["doc_path"]).groupBy("word", "doc_path").agg(F.count(F.lit(1)).alias("c"))
+        counts = per_doc.groupBy("word").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_docs"))
+        return merge_sums(current, counts, ["word"], ["n", "n_docs"])
 
-    apply_pending(table, pending, increments, merge, max_commits)
+    table.apply(lines.select(F.col("doc_path").alias("batch")), merge)
     return table.current()
 
 

@@ -6,6 +6,7 @@ loudly instead of silently changing column types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     IntegerType,
@@ -60,6 +61,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder that a job may not have written yet: without the folder, no rows.
+
+    Any other failure to read it is raised, so a damaged state is never taken for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "access_lines")
 

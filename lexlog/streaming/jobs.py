@@ -10,7 +10,6 @@ whatever has arrived and stops, which is how a scheduled job would use it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from lexlog.operators.billing import price_usage, served_aggregates
 from lexlog.operators.ranking import top_k
 from lexlog.operators.words import tokenize
 from lexlog.plans.ingest import split_lines
-from lexlog.sources.tables import ACCESS_LINES_SCHEMA, TEXT_LINES_SCHEMA
+from lexlog.sources.tables import ACCESS_LINES_SCHEMA, TEXT_LINES_SCHEMA, read_if_present
 from lexlog.streaming.sinks import BatchFolders, KeyedUpsert
 
 USAGE_STATE = "host string, served_requests bigint, served_bytes bigint"
@@ -174,10 +173,7 @@ def passed_deliveries(spark: SparkSession, output: str) -> DataFrame:
 
 def read_file_sink(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """Committed rows of a file-sink output (its log excludes uncommitted files)."""
-    try:
-        return spark.read.schema(schema).parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_if_present(spark, output, schema)
 
 
 # Hourly requests with a lateness allowance -----------------------------------------------

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexlog.sources.tables import read_if_present
 
 
 class KeyedUpsert:
@@ -42,13 +42,13 @@ class KeyedUpsert:
             self.latest(upto=batch_id).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={batch_id}")
 
     def _snapshot(self, upto: int | None) -> tuple[DataFrame, int]:
-        """The newest snapshot taken at or before batch ``upto``, with its batch id."""
-        try:
-            snapshots = self.spark.read.parquet(f"{self.root}/snapshots")
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema), -1
+        """The newest snapshot taken before batch ``upto``, with its batch id.
+
+        A replayed batch may write its own snapshot again, so it never reads that one.
+        """
+        snapshots = read_if_present(self.spark, f"{self.root}/snapshots", f"{self.schema}, upto bigint")
         if upto is not None:
-            snapshots = snapshots.where(F.col("upto") <= upto)
+            snapshots = snapshots.where(F.col("upto") < upto)
         newest = snapshots.select(F.max("upto")).first()[0]
         if newest is None:
             return self.spark.createDataFrame([], self.schema), -1
@@ -58,13 +58,11 @@ class KeyedUpsert:
         """The latest row of every key, over batches up to ``upto`` (default: all)."""
         base, since = self._snapshot(upto)
         rows = base.withColumn("_batch", F.lit(since).cast("long"))
-        try:
-            changes = self.spark.read.parquet(f"{self.root}/changes").where(F.col("batch") > since)
-            if upto is not None:
-                changes = changes.where(F.col("batch") <= upto)
-            rows = rows.unionByName(changes.select(*self.columns, F.col("batch").cast("long").alias("_batch")))
-        except AnalysisException:
-            pass
+        changes = read_if_present(self.spark, f"{self.root}/changes", f"{self.schema}, batch bigint")
+        changes = changes.where(F.col("batch") > since)
+        if upto is not None:
+            changes = changes.where(F.col("batch") <= upto)
+        rows = rows.unionByName(changes.select(*self.columns, F.col("batch").alias("_batch")))
         newest = F.max_by(F.struct(*self.columns), "_batch")
         values = [c for c in self.columns if c not in self.keys]
         return rows.groupBy(*self.keys).agg(newest.alias("_row")).select(
@@ -102,7 +100,4 @@ class BatchFolders:
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """All rows written under ``name``, without the batch column."""
         columns = [f.strip().split(" ")[0] for f in schema.split(",")]
-        try:
-            return spark.read.parquet(f"{self.root}/{name}").select(*columns)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+        return read_if_present(spark, f"{self.root}/{name}", schema).select(*columns)

@@ -94,3 +94,13 @@ def test_read_lines_rules(spark, tmp_path):
     (folder / ".y").write_bytes(b"hidden\n")
     lines = sorted(r.line for r in read_lines(spark, str(folder)).collect())
     assert lines == sorted(["abc", "�", "xy", "last", "zip"])
+
+
+def test_keys_that_start_with_a_byte_order_mark_survive(spark, tmp_path):
+    keys = ["\ufeffabc", "\ufeff\ufeff", "\ufeff", "plain"]
+    for parts in (1, 4):
+        counts = spark.createDataFrame([(k, 3_000_000_000 + i) for i, k in enumerate(keys)], "word string, n bigint").repartition(parts)
+        path = str(tmp_path / f"marks-{parts}")
+        write_counts(counts, "word", path)
+        back = read_counts(spark, path, count_type="bigint")
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, counts.collect()))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexlog.operators.access import parse_access_log
@@ -46,15 +48,29 @@ def test_bill_upsert_resumes_and_skips_applied_batches(spark, tmp_path):
     assert {r.last_batch for r in full.collect()} <= {dt.date(2026, 10, d) for d in (1, 2, 3)}
 
 
-def test_word_upsert_equals_document_frequency(spark, tmp_path):
+def test_word_upsert_is_exact_after_any_stop(spark, tmp_path):
     rows = [(i, f"corpus/c/{i % 5}.txt", i, f"w{i % 3} w{i % 4} shared") for i in range(30)]
-    lines = spark.createDataFrame(rows, TEXT_LINES_SCHEMA)
-    state = str(tmp_path / "words")
-    word_counts_upsert(spark, lines, state, documents_per_commit=2, max_commits=1)
-    result = word_counts_upsert(spark, lines, state, documents_per_commit=2)
+    lines = spark.createDataFrame(rows, TEXT_LINES_SCHEMA).repartition(4)
     expected = sorted((w, n, d) for w, d, n in map(tuple, word_document_frequency(lines).collect()))
-    assert sorted(map(tuple, result.collect())) == expected
-    assert sorted(map(tuple, word_counts_upsert(spark, lines, state).collect())) == expected
+    state = tmp_path / "words"
+    word_counts_upsert(spark, lines.where("doc_path < 'corpus/c/2'"), str(state))
+    for _ in range(2):
+        assert sorted(map(tuple, word_counts_upsert(spark, lines, str(state)).collect())) == expected
+    # A state without one of its ledger files, or without a commit row, is brought up to date again.
+    for kind in ("ledger", "commits"):
+        for number, lost in enumerate(sorted((state / kind).rglob("part-*.parquet"))):
+            copy = tmp_path / f"{kind}-{number}"
+            shutil.copytree(state, copy, ignore=lambda folder, names, lost=lost: [n for n in names if lost.name in n])
+            assert sorted(map(tuple, word_counts_upsert(spark, lines, str(copy)).collect())) == expected
+
+
+def test_an_unreadable_ledger_is_not_an_empty_one(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "a.txt", 1, "x y")], TEXT_LINES_SCHEMA)
+    folder = tmp_path / "words" / "ledger" / "commit=broken"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        word_counts_upsert(spark, lines, str(tmp_path / "words")).collect()
 
 
 def _arrive(spark, rows, schema, folder):
