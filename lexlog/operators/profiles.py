@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexlog.functions.access_log import MICROS_PER_DAY, MICROS_PER_HOUR
+from lexlog.functions.access_log import MICROS_PER_HOUR
 from lexlog.operators.access import timed_groups
 from lexlog.operators.words import tokenize
 from lexlog.session import checkpoint_root
@@ -156,47 +156,46 @@ def traffic_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     )
 
 
-def daily_forecast(requests: DataFrame, last_day: int, min_requests: int) -> DataFrame:
-    """Next-day requests and served bytes per busy host, by a least-squares trend.
+def next_day_forecast(requests: DataFrame, last_day: int, busy_rate: float) -> DataFrame:
+    """Next-day requests and served bytes of busy hosts, from the trend of every hour of the day.
 
-    Daily totals (requests and status-200 bytes) from each host's first day
-    to ``last_day`` (days since the epoch, UTC), empty days as 0, are fitted
-    with a line over the day number; the forecast is that line at
-    ``last_day + 1``, never below 0. A host with a single day gets that
-    day's totals.
+    ``last_day`` (days since the epoch, UTC) is the day on which the log ends. It is
+    unfinished, so it and anything dated after it stay out of the history, which runs from a
+    host's first day to the day before. For each of the 24 hours of the day a
+    least-squares line over the days, hours without requests counting as 0, is read off at ``last_day + 1``, never
+    below 0; the forecast is the sum of the 24. A host with one day of history gets that day's
+    totals. Busy hosts average at least ``busy_rate`` requests a day over their history.
     """
-    day = F.floor(F.col("event_us") / MICROS_PER_DAY).cast("int")
-    daily = timed_groups(
+    hour = F.floor(F.col("event_us") / MICROS_PER_HOUR)
+    # Days count back from the end of the log: the last full day is -1, the forecast day 1.
+    day = (F.floor(hour / 24) - last_day).cast("double").alias("day")
+    hourly = timed_groups(
         requests,
-        ["host", day.alias("day")],
+        ["host", day, F.pmod(hour, F.lit(24)).alias("hour")],
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(F.when(F.col("status") == 200, F.col("bytes"))), F.lit(0)).alias("served_bytes"),
+    ).where("day < 0")
+    measures = ("requests", "served_bytes")
+    sums = [F.sum(m).cast("double").alias(m) for m in measures] + [F.sum(F.col(m) * F.col("day")).alias(f"{m}_by_day") for m in measures]
+    hours = hourly.groupBy("host", "hour").agg(F.min("day").alias("first"), *sums)
+    # At most 24 entries a host.
+    hosts = hours.groupBy("host").agg(
+        (-F.min("first")).alias("days"), F.sum("requests").alias("total"), F.collect_list(F.struct(*measures, *[f"{m}_by_day" for m in measures])).alias("hours")
     )
-    busy = daily.groupBy("host").agg(F.min("day").alias("first_day"), F.sum("requests").alias("total")).where(
-        F.col("total") >= min_requests
-    )
-    span = busy.select("host", F.explode(F.sequence(F.col("first_day"), F.lit(last_day))).alias("day"))
-    filled = span.join(daily, ["host", "day"], "left").select(
-        "host", "day",
-        F.coalesce(F.col("requests"), F.lit(0)).cast("double").alias("requests"),
-        F.coalesce(F.col("served_bytes"), F.lit(0)).cast("double").alias("served_bytes"),
-    )
-    nxt = float(last_day + 1)
+    days = F.col("days")
+    middle = -(days + 1) / 2
+    spread = days * (days * days - 1) / 12
 
-    def line(y: str) -> Column:
-        slope = F.coalesce(F.regr_slope(y, "day"), F.lit(0.0))
-        intercept = F.coalesce(F.regr_intercept(y, "day"), F.avg(y))
-        return F.greatest(intercept + slope * F.lit(nxt), F.lit(0.0))
+    def forecast(measure: str) -> Column:
+        def at_next_day(of: Column) -> Column:
+            slope = F.when(days > 1, (of[f"{measure}_by_day"] - middle * of[measure]) / spread).otherwise(F.lit(0.0))
+            return F.greatest(of[measure] / days + slope * (1 - middle), F.lit(0.0))
 
-    fit = filled.groupBy("host").agg(
-        F.count(F.lit(1)).alias("history_days"),
-        line("requests").alias("requests_forecast"),
-        line("served_bytes").alias("served_bytes_forecast"),
-    )
-    return fit.select(
+        return F.aggregate("hours", F.lit(0.0), lambda total, of: total + at_next_day(of)).alias(f"{measure}_forecast")
+
+    return hosts.where(F.col("total") >= days * busy_rate).select(
         "host",
         F.date_from_unix_date(F.lit(last_day + 1)).alias("forecast_day"),
-        "history_days",
-        "requests_forecast",
-        "served_bytes_forecast",
+        days.cast("bigint").alias("history_days"),
+        *[forecast(m) for m in measures],
     )

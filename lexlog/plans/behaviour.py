@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlog.functions import access_log as A
 from lexlog.operators import profiles as R
 from lexlog.operators.access import parse_request_fields
 from lexlog.sources.tables import access_lines, text_lines
 
-FORECAST_MIN_REQUESTS = 100
+BUSY_REQUESTS_PER_DAY = 10.0
 
 
 def _requests_with_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +42,9 @@ def host_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day forecast for every host with 100+ timed requests."""
-    timed = _requests_with_agents(spark, tables_dir)
-    last_day = timed.agg(F.floor(F.max("event_us") / A.MICROS_PER_DAY).cast("int")).first()[0]
-    if last_day is None:
-        return R.daily_forecast(timed, 0, FORECAST_MIN_REQUESTS).limit(0)
-    return R.daily_forecast(timed, last_day, FORECAST_MIN_REQUESTS)
+    """Next-day forecast for every host with at least ``BUSY_REQUESTS_PER_DAY`` requests a day.
+
+    The log ends on the day its last line arrived, whatever dates the lines carry.
+    """
+    last_day = access_lines(spark, tables_dir).agg(F.unix_date(F.to_date(F.max("ingested_at")))).first()[0]
+    return R.next_day_forecast(_requests_with_agents(spark, tables_dir), last_day or 0, BUSY_REQUESTS_PER_DAY)

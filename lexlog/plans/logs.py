@@ -9,7 +9,7 @@ answer can be stated in plain SQL, the statement sits beside the query as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexlog.functions import access_log as A
@@ -515,3 +515,75 @@ EDGE_SITE_BILL_SQL = _BILL_OF.format(
     keys="split_part(source_file, '/', 1) AS site, CAST(event_time AS DATE) AS day",
     source=f"SELECT * FROM ({REQUEST_FIELDS}) WHERE event_time IS NOT NULL",
 )
+
+
+def repeat_delivery_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(host, credit_requests, credit_bytes, credit)``: what repeated deliveries added to each client's bill.
+
+    The bill over every delivered line minus the bill over one line per file position, for clients whose
+    billed requests differ.
+    """
+    lines = access_lines(spark, tables_dir)
+    billed = B.served_usage(P.parse_access_log(lines, keep=()))
+    owed = B.served_usage(P.parse_access_log(dedup_rows(lines), keep=()))
+    usage = ["served_requests", "served_bytes"]
+    both = billed.select("host", *usage).unionByName(owed.select("host", *[(-F.col(c)).alias(c) for c in usage]))
+    credits = both.groupBy("host").agg(*[F.sum(c).cast("bigint").alias(c) for c in usage]).where("served_requests <> 0")
+    return B.price_usage(credits).select(
+        "host",
+        F.col("served_requests").alias("credit_requests"),
+        F.col("served_bytes").alias("credit_bytes"),
+        F.col("cost").alias("credit"),
+    )
+
+
+REPEAT_DELIVERY_CREDITS_SQL = f"""
+SELECT host, credit_requests, credit_bytes,
+       credit_requests * 0.001::DOUBLE + credit_bytes / 1073741824.0::DOUBLE * 0.08::DOUBLE AS credit
+FROM (SELECT b.host, b.served_requests - coalesce(o.served_requests, 0) AS credit_requests,
+             b.served_bytes - coalesce(o.served_bytes, 0) AS credit_bytes
+      FROM ({CDN_BILLING_JOB_SQL}) b LEFT JOIN ({CDN_BILL_DEDUPLICATED_SQL}) o ON b.host = o.host)
+WHERE credit_requests <> 0
+"""
+
+SLOT_SECONDS = 300
+SLOTS_PER_DAY = 86400 // SLOT_SECONDS
+
+
+def edge_bandwidth_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(site, month, served_bytes, peak_bytes, p95_bytes, p95_mbps)``: the bandwidth that capacity is charged by.
+
+    A UTC month is cut into five-minute slots. The busiest twentieth of all its slots is set aside, and the largest
+    slot left is the 95th percentile; slots without requests hold 0 bytes.
+    """
+    timed = _timed(spark, tables_dir, keep=("source_file",))
+    slot = F.floor(F.col("event_us") / (SLOT_SECONDS * 1_000_000))
+    slots = P.timed_groups(
+        timed, [F.substring_index("source_file", "/", 1).alias("site"), slot.alias("slot")], *B.served_aggregates()
+    ).where("served_requests > 0")
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("slot") / SLOTS_PER_DAY).cast("int")), "month")
+    # A site has at most 8,928 slots a month, however many requests.
+    busiest = Window.partitionBy("site", "month").orderBy(F.desc("served_bytes"))
+    placed = slots.withColumn("month", month).withColumn("place", F.row_number().over(busiest))
+    set_aside = F.floor(F.dayofmonth(F.last_day("month")) * SLOTS_PER_DAY / 20)
+    left = F.max(F.when(F.col("place") > set_aside, F.col("served_bytes")))
+    return (
+        placed.groupBy("site", "month")
+        .agg(
+            F.sum("served_bytes").cast("bigint").alias("served_bytes"),
+            F.max("served_bytes").cast("bigint").alias("peak_bytes"),
+            F.coalesce(left, F.lit(0)).cast("bigint").alias("p95_bytes"),
+        )
+        .withColumn("p95_mbps", F.col("p95_bytes") * 8 / SLOT_SECONDS / 1_000_000)
+    )
+
+
+EDGE_BANDWIDTH_P95_SQL = f"""
+SELECT *, p95_bytes * 8 / 300::DOUBLE / 1000000::DOUBLE AS p95_mbps FROM (
+  SELECT site, month, CAST(sum(b) AS BIGINT) AS served_bytes, CAST(max(b) AS BIGINT) AS peak_bytes,
+         CAST(coalesce(list_reverse_sort(list(b))[day(last_day(month)) * 288 // 20 + 1], 0) AS BIGINT) AS p95_bytes
+  FROM (SELECT split_part(source_file, '/', 1) AS site, CAST(date_trunc('month', event_time) AS DATE) AS month,
+               time_bucket(INTERVAL 5 MINUTE, event_time) AS slot, coalesce(sum(bytes), 0) AS b
+        FROM ({REQUEST_FIELDS}) WHERE status = 200 AND event_time IS NOT NULL GROUP BY ALL)
+  GROUP BY site, month)
+"""

@@ -16,7 +16,7 @@ from lexlog.operators.graph import stationary_rank
 from lexlog.operators.ranking import ranked, ranked_top_k_per_group
 from lexlog.plans import jobs
 from lexlog.plans.reference_sql import utf16_key as sql_utf16, words_of
-from lexlog.session import scratch_path
+from lexlog.session import checkpoint_root, scratch_path
 from lexlog.sources.tables import table_path, text_lines
 
 _WORDS = f"SELECT unnest({words_of('line')}) AS word FROM text_lines"
@@ -234,3 +234,34 @@ def word_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = W.tokenize(lines).select(F.col("word").alias("node")).distinct()
     edges = W.bigram_counts(lines).select(F.col("first").alias("src"), F.col("second").alias("dst"), F.col("n").alias("w"))
     return stationary_rank(nodes, edges).select(F.col("node").alias("word"), "score")
+
+
+KEYWORDS = 10
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_path, rank, word, n, n_docs, score)``: the ten words that set each document apart from the corpus.
+
+    A word scores its occurrences in the document times the logarithm of how rare documents with it are.
+    Occurrences are counted once and checkpointed; a word that nearly every document
+    holds is a skewed join key, which adaptive execution splits.
+    """
+    checkpoint_root(spark)
+    words = W.tokenize(text_lines(spark, tables_dir), keep=["doc_path"])
+    per_doc = words.groupBy("doc_path", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n_all = per_doc.select("doc_path").distinct().count()
+    spread = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    score = F.round(F.col("n") * F.log(F.lit(float(n_all)) / F.col("n_docs")), 6)
+    scored = per_doc.join(spread, "word").withColumn("score", score)
+    best = ranked_top_k_per_group(scored, "doc_path", [F.desc("score"), utf16_key("word")], KEYWORDS)
+    return best.select("doc_path", "rank", "word", "n", "n_docs", "score")
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH per_doc AS (SELECT doc_path, word, count(*) AS n
+                 FROM (SELECT doc_path, unnest({words_of('line')}) AS word FROM text_lines) GROUP BY ALL),
+     scored AS (SELECT *, round(n * ln((SELECT count(DISTINCT doc_path) FROM per_doc) / n_docs), 6) AS score
+                FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_docs FROM per_doc))
+SELECT doc_path, row_number() OVER (PARTITION BY doc_path ORDER BY score DESC, {sql_utf16('word')}) AS rank, word, n, n_docs, score
+FROM scored QUALIFY rank <= {KEYWORDS}
+"""

@@ -10,6 +10,7 @@ import pytest
 from lexlog.functions.numbers import java_double_string
 from lexlog.operators import sketches as K
 from lexlog.operators.graph import stationary_rank
+from lexlog.operators.profiles import next_day_forecast
 
 
 @pytest.mark.parametrize(
@@ -78,3 +79,22 @@ def test_stationary_rank_matches_dense_solution(spark):
     for v in nodes:
         assert got[v] == pytest.approx(exact[idx[v]], rel=1e-8)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def _days_of_requests(host, per_day, hour=10):
+    """Made-up requests: ``per_day[i]`` of 100 bytes each on day i, all in one hour of the day."""
+    return [(host, (day * 24 + hour) * 3_600_000_000 + i, 200, 100) for day, n in enumerate(per_day) for i in range(n)]
+
+
+def test_forecast_follows_the_trend_and_ignores_future_dates(spark):
+    schema = "host string, event_us bigint, status int, bytes bigint"
+    rows = _days_of_requests("growing", [10, 12, 14, 16, 3]) + _days_of_requests("steady", [20, 20, 20, 20, 1], hour=23)
+    rows += _days_of_requests("fading", [60, 30, 0, 0]) + _days_of_requests("rare", [1, 0, 1, 0]) + _days_of_requests("new", [0, 0, 0, 15])
+
+    def forecast(rows):
+        found = next_day_forecast(spark.createDataFrame(rows, schema), last_day=4, busy_rate=5).collect()
+        return {r.host: (r.history_days, round(r.requests_forecast, 6), round(r.served_bytes_forecast, 4)) for r in found}
+
+    usual = forecast(rows)
+    assert usual == {"growing": (4, 20, 2000), "steady": (4, 20, 2000), "fading": (4, 0, 0), "new": (1, 15, 1500)}
+    assert forecast(rows + [("steady", 10**16, 200, 5), ("stray", 10**16, 200, 5), ("untimed", None, 200, 5)]) == usual
