@@ -20,8 +20,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes lines that many documents share out of all of them. Documents that lose every line go."""
-    found = line_dedup.drop_shared_lines(docs).filter((F.col("n_dropped") == 0) | (F.col("text") != ""))
+    """Takes lines that many documents share out of all of them.
+
+    A document made of such lines only stays as it is: it has many copies, and the next stage keeps one of them.
+    """
+    found = line_dedup.drop_shared_lines(docs, keep_emptied=True)
     text = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", text.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lexlog.llm import (
     chat_format,
     decontaminate,
@@ -87,6 +88,18 @@ def test_line_dedup_keeps_odd_rows(spark, odd_docs):
     assert line_dedup.drop_shared_lines(empty(spark)).count() == 0
 
 
+def test_one_of_many_copies_stays(spark):
+    copied = "\n".join(" ".join(prose(i, 12)) for i in range(5)) + "\n\n"
+    menu = " ".join(prose(50, 6))
+    rows = [(i, copied, len(copied)) for i in range(12)] + [(i, f"{menu}\n{' '.join(prose(i, 30))}", 1) for i in range(20, 32)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    kept = {r["doc_id"]: r for r in corpus_pipeline.drop_near_copies(spark, cut, "").collect()}
+    assert set(kept) == {0, *range(20, 32)}
+    assert (kept[0]["text"], kept[0]["n_chars"]) == (copied, len(copied))
+    assert all(kept[i]["text"] == " ".join(prose(i, 30)) for i in range(20, 32))
+
+
 def test_packing_is_whole_and_tight(spark, odd_docs):
     rows = [(i, " ".join(prose(i, 40 + 37 * i % 900))) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
