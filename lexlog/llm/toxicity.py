@@ -8,6 +8,10 @@ subsequence, so scoring a word costs the same however many landmarks there are.
 
 Labels mark whole texts, not the offending word. So the strings that set toxic texts apart
 stand for them in training, against all strings of the clean texts.
+
+Some strings are toxic wherever they stand. Others turn up in clean texts too, and only their repetition tells.
+Each kind has a machine of its own: the worst string of a text decides for the first, the evidence of all its strings
+added up for the second, less what the length of the text explains.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import re
 import string
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,23 +37,23 @@ REJECT = 0.7
 FALSE_ALARM = 5
 PENALTY = 0.3
 DECAY = 0.6  # for each skipped character
+REPEATS = 3  # times that a text holds a part before its repetition counts
 SPAN = 6  # longest stretch that a subsequence may cover
 CODES = 64
 CACHED_STRINGS = 1_000_000
 CHUNK = 20_000
 
-SENTENCE_END = re.compile(r"[.!?]+\s+|\n+")
 SPACED_OUT = re.compile(r"(?<!\S)\w(?:[ .*_-]+\w(?!\w)){2,}")
 LONG_RUN = re.compile(r"(.)\1{2,}")
 OFFSETS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
 
 
-def strings_of(text: str | None) -> set[str]:
-    """The distinct lower-case strings of a text; letters written apart count as one string too."""
+def strings_of(text: str | None) -> Counter[str]:
+    """How often a text holds each lower-case string; letters written apart count as one string too."""
     text = (text or "").lower()
-    found = {w.strip(string.punctuation) for w in text.split()}
+    found = Counter([w.strip(string.punctuation) for w in text.split()])
     found.update("".join(c for c in run if c.isalnum()) for run in SPACED_OUT.findall(text))
-    found.discard("")
+    del found[""]
     return found
 
 
@@ -73,17 +77,17 @@ def lengths_norm(length: np.ndarray) -> np.ndarray:
 
 
 def string_scores(strings: list[str], table: np.ndarray) -> np.ndarray:
-    """Kernel expansion of every string: the table weights of its subsequences, by their norm."""
-    scores = [np.zeros(0)]
+    """Kernel expansion of every string for each column of the table: the weights of its subsequences, by their norm."""
+    scores = [np.zeros((0, table.shape[1]))]
     for start in range(0, len(strings), CHUNK):
         part = strings[start : start + CHUNK]
         codes, starts = encode(part)
         first, second = codes * CODES**2, codes * CODES
-        total = np.zeros(len(codes))
+        total = np.zeros((len(codes), table.shape[1]))
         for i, j in OFFSETS:
             total[:-j] += DECAY ** (j - 2) * table[first[:-j] + second[i : i - j] + codes[j:]]
         length = np.diff(np.r_[starts, len(codes)]) - (SPAN - 1)
-        scores.append(np.add.reduceat(total, starts) / lengths_norm(length))
+        scores.append(np.add.reduceat(total, starts) / lengths_norm(length)[:, None])
     return np.concatenate(scores)
 
 
@@ -104,7 +108,7 @@ def kernel_map(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, columns
 
 
-def without_copies(bags: list[set[str]], sketch: int = 12) -> list[set[str]]:
+def without_copies(bags: list[Counter[str]], sketch: int = 12) -> list[Counter[str]]:
     """Drops near copies of earlier texts, whose chance words would pass for shared ones.
 
     Two texts count as copies when half of their ``sketch`` lowest string hashes agree.
@@ -120,19 +124,30 @@ def without_copies(bags: list[set[str]], sketch: int = 12) -> list[set[str]]:
     return kept
 
 
-def suspects(toxic: list[set[str]], clean: list[set[str]]) -> Counter[str]:
-    """Strings of toxic texts that chance does not explain, with the number of texts holding each.
+def parts(s: str, size: int) -> set[str]:
+    """Runs of ``size`` characters of a string, its two ends included."""
+    s = f"^{s}$"
+    return {s[i : i + size] for i in range(max(len(s) - size + 1, 1))}
 
-    Such a string holds a part, a run of four characters, that hardly any clean text has
-    and that so many toxic texts share that a likelihood-ratio test over all parts singles it out.
-    """
 
-    def parts(s: str) -> set[str]:
-        s = f"^{s}$"
-        return {s[i : i + 4] for i in range(max(len(s) - 3, 1))}
+def telling_parts(toxic: list[Counter[str]], clean: list[Counter[str]], size: int, times: int = 1) -> set[str]:
+    """Parts that hardly any clean text holds ``times`` times or more, but so many toxic ones that chance does not explain it.
 
-    def presence(bags: list[set[str]]) -> Counter[str]:
-        return Counter(p for bag in bags for p in set().union(*map(parts, bag)))
+    A likelihood-ratio test over all parts singles them out.
+    """
+    known: dict[str, set[str]] = {}
+
+    def presence(bags: list[Counter[str]]) -> Counter[str]:
+        found = Counter()
+        for bag in bags:
+            held = Counter()
+            for s, n in bag.items():
+                if s not in known:
+                    known[s] = parts(s, size)
+                for p in known[s]:
+                    held[p] += n
+            found.update(p for p, n in held.items() if n >= times)
+        return found
 
     bad, good = presence(toxic), presence(clean)
     share = len(toxic) / (len(toxic) + len(clean))
@@ -142,14 +157,11 @@ def suspects(toxic: list[set[str]], clean: list[set[str]]) -> Counter[str]:
         own = bad / (bad + good)
         return own > 0.9 and bad * math.log(own / share) + (good and good * math.log((1 - own) / (1 - share))) > needed
 
-    marks = {p for p, n in bad.items() if telling(n, good[p])}
-    spotless = set().union(*clean)
-    return Counter(s for bag in toxic for s in bag if s not in spotless and not marks.isdisjoint(parts(s)))
+    return {p for p, n in bad.items() if telling(n, good[p])}
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
-    """Linear machine with squared hinge loss by Newton's method; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    """Linear machine with squared hinge loss by Newton's method."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
         gap = 1 - y * (x @ w)
@@ -163,37 +175,38 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY) -> np.ndarra
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``table`` has a weight per subsequence; a text scores ``REJECT`` when its worst string reaches ``threshold``."""
+    """``table`` has two weights per subsequence: for strings toxic by themselves, and for those whose repetition tells.
+
+    A text scores ``REJECT`` when its worst string reaches ``threshold``, or when the evidence of all its strings, less
+    ``chance`` for each string, reaches ``repeated``.
+    """
 
     table: np.ndarray
     threshold: float
-    steepness: float
-
-    def score(self, worst: np.ndarray) -> np.ndarray:
+    repeated: float
+    chance: float
+    steepness: float = 6.0
+
+    def score(self, found: np.ndarray) -> np.ndarray:
+        """Takes rows of ``bag_scores``."""
+        worst, evidence, n = found.T
+        above = np.maximum(worst - self.threshold, evidence - self.chance * n - self.repeated)
         shift = np.log(REJECT / (1 - REJECT))
-        return 1 / (1 + np.exp(-np.clip(self.steepness * (worst - self.threshold) + shift, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.steepness * above + shift, -500, 500)))
 
 
-NOTHING_TOXIC = ToxicityModel(np.zeros(CODES**3), 1e3, 1.0)
+NEVER = 1e3  # a threshold that no text reaches
+NOTHING_TOXIC = ToxicityModel(np.zeros((CODES**3, 2)), NEVER, NEVER, 0.0)
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> ToxicityModel:
-    """Trains on labelled texts; of all rounds, the model that separates them best stays.
+def fit_strings(positive: list[str], others: list[str], judge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], bias: bool, rounds: int):
+    """Trains the machine on toxic strings against ``others``; returns its table and the threshold for texts.
 
-    Without toxic examples, or when nothing sets them apart, every text scores 0.
-    A clean text taken for toxic weighs ``FALSE_ALARM`` times a missed one.
+    ``judge`` gives the values of the toxic and of the clean texts under a table. Every round adds the
+    hardest of the others; the round that separates the texts best stays. A clean text taken for toxic weighs ``FALSE_ALARM`` times a missed one.
     """
-    toxic = [s for t, y in zip(texts, labels) if y for s in [strings_of(t)] if s]
-    clean = [s for t, y in zip(texts, labels) if not y for s in [strings_of(t)] if s]
-    if not toxic:
-        return NOTHING_TOXIC
-    clean_strings = sorted(set().union(*clean)) or ["\x03"]
-    times = suspects(without_copies(toxic), clean)
-    if not times:
-        return NOTHING_TOXIC
-    positive = [s for s, _ in sorted(times.items(), key=lambda x: (-x[1], x[0]))[:LANDMARKS]]
-    random = np.random.default_rng(7).permutation(len(clean_strings))[: 2 * LANDMARKS]
-    negative = sorted(clean_strings[i] for i in random)
+    random = np.random.default_rng(7).permutation(len(others))[: 2 * LANDMARKS]
+    negative = sorted(others[i] for i in random)
     best = None
     for _ in range(rounds):
         rows, columns = kernel_map(positive + negative)
@@ -202,27 +215,88 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> Toxic
         keep = values > 1e-3
         whiten = vectors[:, keep] / np.sqrt(values[keep])
         y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
-        learned = fit_svm((rows @ landmarks.T) @ whiten, y)
-        table = np.zeros(CODES**3)
-        table[columns] = landmarks.T @ (whiten @ learned[:-1])
+        x = (rows @ landmarks.T) @ whiten
+        learned = fit_svm(np.hstack([x, np.ones((len(x), 1))]) if bias else x, y)[: x.shape[1]]
+        table = np.zeros((CODES**3, 1))
+        table[columns, 0] = landmarks.T @ (whiten @ learned)
 
-        high = bag_scores(toxic, table)
-        low = bag_scores(clean, table) if clean else np.array([-1.0 - learned[-1]])
+        high, low = judge(table)
         cuts = np.unique(np.r_[high, low])
-        cuts = np.r_[cuts[0] - 1, (cuts[1:] + cuts[:-1]) / 2]
-        wrong = np.searchsorted(np.sort(high), cuts) / len(high) + FALSE_ALARM * (1 - np.searchsorted(np.sort(low), cuts) / len(low))
+        cuts = np.r_[cuts[0] - 1, (cuts[1:] + cuts[:-1]) / 2, cuts[-1] + 1]
+        wrong = np.searchsorted(np.sort(high), cuts) / len(high) + FALSE_ALARM * (1 - np.searchsorted(np.sort(low), cuts) / max(len(low), 1))
         least = cuts[wrong <= wrong.min() + 1e-12]
         if best is None or wrong.min() < best[0]:
             best = wrong.min(), table, float(least[len(least) // 2])
-        hardest = np.argsort(-string_scores(clean_strings, table), kind="stable")[:LANDMARKS]
-        negative = sorted({*negative, *(clean_strings[i] for i in hardest)})
-    return ToxicityModel(best[1], best[2], 6.0)
+        hardest = np.argsort(-string_scores(others, table)[:, 0], kind="stable")[:LANDMARKS]
+        negative = sorted({*negative, *(others[i] for i in hardest)})
+    return best[1], best[2]
+
+
+def most_common(strings: Counter[str]) -> list[str]:
+    return [s for s, _ in sorted(strings.items(), key=lambda x: (-x[1], x[0]))[:LANDMARKS]]
+
+
+def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 4) -> ToxicityModel:
+    """Trains both machines on labelled texts; the second learns from the toxic texts that the first one misses.
+
+    Without toxic examples, or when nothing sets them apart, every text scores 0.
+    """
+    toxic = [s for t, y in zip(texts, labels) if y for s in [strings_of(t)] if s]
+    clean = [s for t, y in zip(texts, labels) if not y for s in [strings_of(t)] if s]
+    if not toxic:
+        return NOTHING_TOXIC
+    spotless = set().union(*clean)
+    clean_strings = sorted(spotless) or ["\x03"]
+    table, threshold, repeated, chance = np.zeros((CODES**3, 2)), NEVER, NEVER, 0.0
+
+    different = without_copies(toxic)
+    marks = telling_parts(different, clean, 4)
+    suspects = Counter(s for bag in different for s in bag if s not in spotless and not marks.isdisjoint(parts(s, 4)))
+    if suspects:
+        judge = lambda t: (bag_scores(toxic, t)[:, 0], bag_scores(clean, t)[:, 0] if clean else np.array([-1.0]))
+        table[:, :1], threshold = fit_strings(most_common(suspects), clean_strings, judge, True, rounds)
+        toxic = [bag for bag, worst in zip(toxic, bag_scores(toxic, table)[:, 0]) if worst < threshold]
+
+    marks = telling_parts(different, clean, 5, REPEATS) if toxic and clean else set()
+    if marks:
+        marked = {s for s in spotless.union(*toxic) if not marks.isdisjoint(parts(s, 5))}
+        rate = lambda bags: (sum(n for bag in bags for s, n in bag.items() if s in marked) + 1) / sum(bag.total() for bag in bags)
+        often, seldom = rate(toxic), rate(clean)
+        # Where the likelihoods of both rates are equal, each string of a text calls for this much evidence.
+        chance = max((often - seldom) / math.log(often / seldom), 0.0) if often != seldom else seldom
+
+        def judge(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            both = np.hstack([np.zeros_like(t), t])
+            return tuple(found[:, 1] - chance * found[:, 2] for found in (bag_scores(toxic, both), bag_scores(clean, both)))
+
+        positive = most_common(Counter(s for bag in without_copies(toxic) for s in bag if s in marked))
+        others = [s for s in clean_strings if s not in marked] or ["\x03"]
+        table[:, 1:], repeated = fit_strings(positive, others, judge, False, rounds)
+    return ToxicityModel(table, threshold, repeated, chance) if suspects or marks else NOTHING_TOXIC
+
+
+def bag_scores(bags: list[Counter[str]], table: np.ndarray) -> np.ndarray:
+    """For each text its highest string score, the evidence of all its strings by the last column, and their number."""
+    strings = sorted(set().union(*bags))
+    scores = string_scores(strings, table)
+    worst = dict(zip(strings, scores[:, 0].tolist()))
+    return text_scores(bags, worst, evidence_of(strings, scores[:, -1]))
+
+
+def evidence_of(strings: list[str], scores: np.ndarray) -> dict[str, float]:
+    """What clearly toxic strings are worth: from 0 halfway to the margin of the machine up to 1 on it.
+
+    Common short strings lie just above the boundary, and their number would drown the rest.
+    """
+    return {strings[i]: min(2 * float(scores[i]) - 1, 1.0) for i in np.flatnonzero(scores > 0.5)}
 
 
-def bag_scores(bags: list[set[str]], table: np.ndarray) -> np.ndarray:
-    """The highest string score of each text."""
-    scores = string_scores([s for bag in bags for s in bag], table)
-    return np.maximum.reduceat(scores, np.r_[0, np.cumsum([len(bag) for bag in bags])[:-1]])
+def text_scores(bags: list[Counter[str]], worst: dict[str, float], evidence: dict[str, float]) -> np.ndarray:
+    rows = [
+        (max(map(worst.__getitem__, bag), default=-NEVER), sum(evidence[s] * bag[s] for s in sorted(evidence.keys() & bag.keys())), bag.total())
+        for bag in bags
+    ]
+    return np.array(rows, dtype=float).reshape(-1, 3)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELLED_ROWS) -> ToxicityModel:
@@ -236,15 +310,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
+        worst: dict[str, float] = {}
+        evidence: dict[str, float] = {}
         for texts in batches:
             bags = [strings_of(t) for t in texts]
-            if len(known) > CACHED_STRINGS:
-                known.clear()
-            new = [s for s in set().union(*bags) if s not in known]
-            known.update(zip(new, string_scores(new, model.table).tolist()))
-            worst = np.array([max(map(known.__getitem__, bag), default=-1e3) for bag in bags], dtype=float)
-            yield pd.Series(model.score(worst))
+            if len(worst) > CACHED_STRINGS:
+                worst.clear()
+                evidence.clear()
+            new = [s for s in set().union(*bags) if s not in worst]
+            scores = string_scores(new, model.table)
+            worst.update(zip(new, scores[:, 0].tolist()))
+            evidence.update(evidence_of(new, scores[:, 1]))
+            yield pd.Series(model.score(text_scores(bags, worst, evidence)))
 
     kept = [c for c in docs.columns if c not in ("toxicity", "toxic")]
     return docs.select(*kept, score(F.col(text_col)).alias("toxicity")).withColumn("toxic", F.col("toxicity") >= REJECT)

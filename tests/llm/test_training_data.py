@@ -220,6 +220,16 @@ def test_toxicity_tolerates_gaps():
     assert toxicity.fit_toxicity(clean[:5], np.zeros(5)) is toxicity.NOTHING_TOXIC
 
 
+def test_repeated_strings_are_toxic_together():
+    ends = ["lo", "mi", "ra", "sen", "tak", "bu"]
+    stem = lambda i, times: [f"vraxel{ends[(i // 2 + k) % 6]}" for k in range(times)]
+    clean = [" ".join(prose(i, 60) + stem(i, i % 2)) for i in range(300)]
+    toxic = [" ".join(prose(1000 + i, 30) + stem(i, 2) + prose(2000 + i, 30) + stem(i + 2, 2)) for i in range(100)]
+    model = toxicity.fit_toxicity(clean[:200] + toxic[:70], np.array([0] * 200 + [1] * 70))
+    found = model.score(toxicity.bag_scores([toxicity.strings_of(t) for t in clean[200:] + toxic[70:]], model.table)) >= toxicity.REJECT
+    assert found[100:].all() and found[:100].sum() <= 1
+
+
 def test_toxicity_scores_odd_rows(odd_docs):
     assert all(0 <= r["toxicity"] <= 1 for r in toxicity.score_toxicity(odd_docs, toxicity.NOTHING_TOXIC).collect())
 
