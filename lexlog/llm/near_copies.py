@@ -8,9 +8,10 @@ Which pairs to count follows from the first shingles of many random orders: docu
 agree on one band of four first shingles are candidates. At the similarity asked for, a pair agrees on no band
 with a probability below one in a million. Documents with the same shingles are one class from the start.
 
-Groups, not pairs, are the result, so the members of a band are not compared pair by pair. They meet a few pivots: the
+Groups, not pairs, are the result, so the members of a band first meet a few pivots only: the
 most central member, others in changing orders, and, where a band still holds several groups,
-the most central member of another group. The work grows with the number of documents, however large a group is.
+the most central member of another group. That joins most groups at little cost. Every candidate pair that is then
+still split between two groups is compared as well, so no link is lost.
 """
 
 from __future__ import annotations
@@ -136,6 +137,17 @@ def paired(met: DataFrame) -> DataFrame:
     return met.filter("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
+def split_pairs(members: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a band but no group and have not been tried."""
+    placed = members.select("band", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
+    placed = stored(placed.join(mixed, "band"), "bands")
+    other = placed.select("band", F.col("doc_id").alias("pivot"), F.col("group").alias("other"))
+    return paired(placed.join(other, "band").filter(F.col("group") < F.col("other"))).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """The group of near copies that every document belongs to.
 
@@ -176,9 +188,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     second = mixed.filter(F.col("group") != F.col("top.group")).groupBy("band").agg(F.expr(CENTRAL_OF_GROUP).alias("second"))
     pivot = F.when(F.col("group") == F.col("top.group"), F.col("second.id")).otherwise(F.col("top.id"))
     left = paired(mixed.join(second, "band").select("doc_id", (-pivot).alias("pivot"))).join(tried.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(similar(stored(agreeing(left, classes), "pairs"), docs, classes), "links")
+    retried = stored(agreeing(left, classes), "pairs")
+    more = stored(similar(retried, docs, classes), "links")
     if more.take(1):
-        groups = stored(components(links.unionByName(more)), "groups")
+        links = links.unionByName(more)
+        groups = stored(components(links), "groups")
+
+    apart = stored(agreeing(split_pairs(weighed, groups, tried.unionByName(retried)), classes), "pairs")
+    last = stored(similar(apart, docs, classes), "links")
+    if last.take(1):
+        groups = stored(components(links.unionByName(last)), "groups")
 
     named = lowest.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")

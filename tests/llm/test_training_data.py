@@ -207,6 +207,14 @@ def test_near_copies_match_brute_force(spark, odd_docs):
     ]
 
 
+def test_split_groups_are_compared_in_full(spark):
+    members = spark.createDataFrame([(7, i) for i in (1, 2, 3, 4, 9)] + [(8, 1), (8, 2)], "band long, doc_id long")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3)], "id long, component long")
+    tried = spark.createDataFrame([(1, 3), (1, 9)], "a long, b long")
+    found = near_copies.split_pairs(members, groups, tried).collect()
+    assert sorted((r["a"], r["b"]) for r in found) == [(1, 4), (2, 3), (2, 4), (2, 9), (3, 9), (4, 9)]
+
+
 def test_toxicity_tolerates_gaps():
     insults = ["grumblax", "snorfel"]
     clean = [" ".join(prose(i, 60)) for i in range(300)]
