@@ -38,6 +38,13 @@ def fingerprint(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << BITS).sum(axis=-1, dtype=np.uint64)
 
 
+class CaselessHashes(WordHashes):
+    """Hashes of words in lower case, letters with accents included: passages are often repeated in capitals."""
+
+    def of(self, text: str | None) -> np.ndarray:
+        return super().of((text or "").lower())
+
+
 @dataclass
 class ItemIndex:
     """Items with shingles of one size, ready for lookup."""
@@ -58,7 +65,7 @@ def index_items(items: list[tuple[int, str]]) -> list[ItemIndex]:
 
     A shingle found in several items weighs less: one divided by their number.
     """
-    hashes, by_size = WordHashes(), {}
+    hashes, by_size = CaselessHashes(), {}
     for item_id, text in items:
         words = hashes.of(text)
         if len(words):
@@ -150,7 +157,7 @@ def scan(items: list[tuple[int, str]]):
     """The function that looks for these items in batches of documents."""
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        indexes, hashes = index_items(items), WordHashes()
+        indexes, hashes = index_items(items), CaselessHashes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -148,6 +148,14 @@ def test_leaks_are_found_also_when_edited(spark, odd_docs):
     assert decontaminate.find_leaks(docs, items.filter("false")).count() == 0
 
 
+def test_leaks_in_accented_capitals_are_found(spark):
+    item = " ".join(w + "éàü"[i % 3] for i, w in enumerate(prose(3, 40)))
+    docs = spark.createDataFrame([(1, f"before {item.upper()} after"), (2, item)], "doc_id long, text string")
+    for text in (item, item.upper()):
+        items = spark.createDataFrame([(1, text)], "item_id long, text string")
+        assert sorted((r["doc_id"], r["similarity"]) for r in decontaminate.find_leaks(docs, items).collect()) == [(1, 1.0), (2, 1.0)]
+
+
 def test_preferred_texts_score_higher(spark, odd_docs):
     good = [" ".join(prose(i, 80)) for i in range(150)]
     bad = [" ".join(w.upper() + "!!" for w in prose(1000 + i, 80)) for i in range(50)]
