@@ -48,8 +48,8 @@ def parse_request_fields(
     """Adds event time (UTC), method, path and protocol to the forgiving parse.
 
     ``with_micros`` also keeps ``event_us``, the event time in microseconds,
-    which hour and day bucketing use; ``with_agent`` adds ``user_agent`` of
-    the combined format (NULL when the line does not carry one).
+    which hour and day bucketing use; ``with_agent`` adds ``referer`` and ``user_agent`` of
+    the combined format (NULL when the line does not carry them).
     """
     parts = F.col(A.FIELDS)
     micros = A.event_micros(parts)
@@ -67,7 +67,8 @@ def parse_request_fields(
     if with_micros:
         cols.append(micros.alias("event_us"))
     if with_agent:
-        cols.append(A.referer_and_agent(parts)[1].alias("user_agent"))
+        referer, agent = A.referer_and_agent(parts)
+        cols += [referer.alias("referer"), agent.alias("user_agent")]
     return with_fields(lines, keep, line_col).select(*cols)
 
 

@@ -1,158 +1,53 @@
-"""Behavioural profiles: document languages, crawler scores, traffic clusters, forecasts.
+"""Behavioural profiles of clients: traffic clusters and forecasts.
 
 All features are grouped aggregates with partial aggregation, so a client
-sending a third of all lines is combined map-side; the per-client and
-per-document tables that come out are small and evenly keyed.
+sending a third of all lines is combined map-side; the per-client
+tables that come out are small and evenly keyed.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlog.functions.access_log import MICROS_PER_HOUR
 from lexlog.operators.access import timed_groups
-from lexlog.operators.words import tokenize
 from lexlog.session import checkpoint_root
 
-# Word scripts, checked in this order; a word with none of them (numbers,
-# URLs, emoji, punctuation) does not vote.
-SCRIPTS = (
-    ("cjk", r"[\p{IsHan}]"),
-    ("greek", r"[\p{IsGreek}]"),
-    ("latin_diacritics", r"[À-ÖØ-öø-ɏ]"),
-    ("latin", r"\A\p{Punct}*[A-Za-z]+\p{Punct}*\z"),
-)
-
-
-def word_script(word: Column) -> Column:
-    expr = F.lit(None).cast("string")
-    for name, pattern in reversed(SCRIPTS):
-        expr = F.when(word.rlike(pattern), F.lit(name)).otherwise(expr)
-    return expr
-
-
-def document_languages(lines: DataFrame, doc_col: str = "doc_path") -> DataFrame:
-    """``(doc_path, language, words, share)``: the script most of a document's words use.
-
-    ``lines`` holds the text lines with their document. ``share``
-    is the fraction of the document's script-bearing words in the winning
-    script; documents without any get 'unknown'.
-    """
-    words = tokenize(lines, keep=[doc_col])
-    scripted = words.select(doc_col, word_script(F.col("word")).alias("script"))
-    per_script = scripted.groupBy(doc_col, "script").agg(F.count(F.lit(1)).alias("n"))
-    order = F.create_map(*[x for i, (name, _) in enumerate(SCRIPTS) for x in (F.lit(name), F.lit(-i))])
-    voting = per_script.where(F.col("script").isNotNull())
-    best = voting.groupBy(doc_col).agg(
-        F.max(F.struct("n", order[F.col("script")].alias("priority"), "script")).alias("top"),
-        F.sum("n").alias("words"),
-    )
-    docs = lines.select(doc_col).distinct()
-    return docs.join(best, doc_col, "left").select(
-        doc_col,
-        F.coalesce(F.col("top.script"), F.lit("unknown")).alias("language"),
-        F.coalesce(F.col("words"), F.lit(0)).cast("bigint").alias("words"),
-        (F.col("top.n") / F.col("words")).alias("share"),
-    )
-
-
-AGENT_BOT = r"(?i)bot|crawl|spider|slurp|fetch|scan|python-requests|curl|wget"
-
-
-def crawler_scores(requests: DataFrame) -> DataFrame:
-    """Per host, behaviour features and a crawler score in (0, 1).
-
-    ``requests`` needs host, event_us, method, path, status and user_agent.
-    Features: request volume relative to the whole population of hosts (a
-    robust z-score of log10 requests, from the median and the median absolute
-    deviation), how many of the 24 UTC hours of the day the host is active
-    in, its share of bot-named user agents above the population's share,
-    /robots.txt requests, path variety, error and HEAD shares. The score is a
-    logistic function of a weighted sum of the first four; ``is_crawler``
-    marks scores of 0.5 and above. It is a heuristic score, not a classifier
-    trained on labels.
-    """
-    checkpoint_root(requests.sparkSession)
-    hour_of_day = F.pmod(F.floor(F.col("event_us") / MICROS_PER_HOUR), F.lit(24))
-    is_bot = F.coalesce(F.col("user_agent").rlike(AGENT_BOT), F.lit(False)).cast("double")
-    feats = requests.groupBy("host").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.avg(is_bot).alias("bot_agent_share"),
-        F.count_if(F.col("path").startswith("/robots.txt")).alias("robots_requests"),
-        F.approx_count_distinct(hour_of_day, 0.01).alias("active_hours"),
-        F.approx_count_distinct("path", 0.02).alias("distinct_paths"),
-        F.avg(F.col("status").between(400, 599).cast("double")).alias("error_share"),
-        F.avg((F.col("method") == "HEAD").cast("double")).alias("head_share"),
-    ).withColumn("log_requests", F.log10("requests")).checkpoint()
-    # Population statistics: three scalars.
-    median, bot_base = feats.agg(
-        F.percentile_approx("log_requests", 0.5, 10_000), F.sum(F.col("bot_agent_share") * F.col("requests")) / F.sum("requests")
-    ).first()
-    if median is None:
-        median, bot_base = 0.0, 0.0
-    mad = feats.agg(F.percentile_approx(F.abs(F.col("log_requests") - median), 0.5, 10_000)).first()[0] or 0.0
-    volume_z = (F.col("log_requests") - F.lit(median)) / F.lit(1.4826 * mad + 0.1)
-    hour_coverage = F.col("active_hours") / 24.0
-    z = (
-        F.lit(-6.0)
-        + 0.8 * volume_z
-        + 3.0 * hour_coverage
-        + 6.0 * (F.col("bot_agent_share") - F.lit(bot_base))
-        + 1.0 * (F.col("robots_requests") / F.col("requests"))
-    )
-    return feats.select(
-        "host",
-        "requests",
-        volume_z.alias("volume_z"),
-        F.col("active_hours").cast("int").alias("active_hours"),
-        "bot_agent_share",
-        "robots_requests",
-        (F.col("distinct_paths") / F.col("requests")).alias("path_variety"),
-        "error_share",
-        "head_share",
-        (1.0 / (1.0 + F.exp(-z))).alias("score"),
-    ).withColumn("is_crawler", F.col("score") >= 0.5)
-
-
 def hourly_profiles(requests: DataFrame) -> DataFrame:
-    """Per host with a timed request: its share of requests in each UTC hour of the day (h00..h23)."""
+    """``(host, requests, shares)`` per host with a timed request: its share of requests in each of the 24 UTC hours of the day."""
     hour_of_day = F.pmod(F.floor(F.col("event_us") / MICROS_PER_HOUR), F.lit(24)).cast("int")
-    counts = requests.select("host", hour_of_day.alias("hod")).groupBy("host").pivot("hod", list(range(24))).count()
-    cols = [F.coalesce(F.col(str(h)), F.lit(0)) for h in range(24)]
-    total = sum(cols[1:], cols[0])
-    # Hosts without a timed request divide by null here and are dropped after it.
-    whole = F.nullif(total, F.lit(0))
-    shares = counts.select("host", total.alias("requests"), *[(c / whole).alias(f"h{h:02d}") for h, c in enumerate(cols)])
-    return shares.where(F.col("requests") > 0)
+    hours = timed_groups(requests, ["host", hour_of_day.alias("hour")], F.count(F.lit(1)).alias("n"))
+    # At most 24 entries a host. One array column keeps later filters cheap to plan.
+    hosts = hours.groupBy("host").agg(F.sum("n").alias("requests"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("by_hour"))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.col("by_hour")[h], F.lit(0)) / F.col("requests"))
+    return hosts.select("host", "requests", shares.alias("shares"))
 
 
 def traffic_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 500) -> DataFrame:
     """``(host, cluster, requests, peak_hour, distance)`` from k-means over hourly profiles.
 
-    Centres are refined until they settle; running out of rounds is an error.
+    Centres are refined until they settle; running out of rounds is an error. The profiles are checkpointed, since every
+    round reads them.
     """
-    features = [f"h{h:02d}" for h in range(24)]
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
+    checkpoint_root(profiles.sparkSession)
+    vectors = profiles.withColumn("features", array_to_vector("shares")).checkpoint()
+    if vectors.isEmpty():
+        return vectors.select("host", F.lit(0).alias("cluster"), "requests", F.lit(0).alias("peak_hour"), F.lit(0.0).alias("distance"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(vectors)
     if model.summary.numIter >= max_iter:
         raise RuntimeError("the cluster centres have not settled")
-    assigned = model.transform(vectors)
-    peak = F.array_position(F.array(*[F.col(c) for c in features]), F.array_max(F.array(*[F.col(c) for c in features]))) - 1
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in centre]) for centre in model.clusterCenters()])
-    centre = F.element_at(centres, F.col("cluster") + 1)
-    distance = F.sqrt(
-        F.aggregate(
-            F.zip_with(F.array(*[F.col(c) for c in features]), centre, lambda a, b: (a - b) * (a - b)),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-    )
-    return assigned.select(
-        "host", F.col("cluster").cast("int").alias("cluster"), "requests", peak.cast("int").alias("peak_hour"),
-        distance.alias("distance"),
+    squares = F.zip_with("shares", F.element_at(centres, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b))
+    peak = F.array_position("shares", F.array_max("shares")) - 1
+    return model.transform(vectors).select(
+        "host",
+        F.col("cluster").cast("int").alias("cluster"),
+        "requests",
+        peak.cast("int").alias("peak_hour"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"),
     )
 
 

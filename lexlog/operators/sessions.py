@@ -9,20 +9,24 @@ raw rows into a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexlog.functions.access_log import MICROS_PER_HOUR
+from lexlog.functions.access_log import MICROS_PER_DAY, MICROS_PER_HOUR
 from lexlog.operators.access import timed_groups
 
 SESSION_GAP_MINUTES = 30
 
 
-def host_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def host_sessions(
+    requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, keys: Sequence[str] = ("host",)
+) -> DataFrame:
     """``(host, session_start, session_end, requests)``, one row per session.
 
-    ``requests`` needs ``host`` and ``event_us`` (UTC microseconds). A session
-    ends when the next request of the host comes more than ``gap_minutes``
+    ``requests`` needs ``event_us`` (UTC microseconds) and the columns whose values make a client, by
+    default its ``host``. A session ends when the client's next request comes more than ``gap_minutes``
     after the previous one; exactly the gap stays in the session.
 
     Time is cut into buckets as wide as the gap. Two requests in one bucket
@@ -34,21 +38,21 @@ def host_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     gap_us = gap_minutes * 60 * 1_000_000
     buckets = timed_groups(
         requests,
-        ["host", F.floor(F.col("event_us") / gap_us).alias("bucket")],
+        [*keys, F.floor(F.col("event_us") / gap_us).alias("bucket")],
         F.min("event_us").alias("first_us"),
         F.max("event_us").alias("last_us"),
         F.count(F.lit(1)).alias("n"),
     )
-    by_time = Window.partitionBy("host").orderBy("bucket")
+    by_time = Window.partitionBy(*keys).orderBy("bucket")
     previous_last = F.lag("last_us").over(by_time)
     starts = buckets.withColumn(
         "new_session", F.when(previous_last.isNull() | (F.col("first_us") - previous_last > gap_us), 1).otherwise(0)
     ).withColumn("session", F.sum("new_session").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        starts.groupBy("host", "session")
+        starts.groupBy(*keys, "session")
         .agg(F.min("first_us").alias("s"), F.max("last_us").alias("e"), F.sum("n").alias("requests"))
         .select(
-            "host",
+            *keys,
             F.timestamp_micros("s").alias("session_start"),
             F.timestamp_micros("e").alias("session_end"),
             F.col("requests").cast("bigint").alias("requests"),
@@ -56,6 +60,37 @@ def host_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     )
 
 
+def peak_sessions(sessions: DataFrame, key: str) -> DataFrame:
+    """``(key, day, sessions, peak_sessions, peak_at)``: how many sessions of each key were open at once on each UTC day.
+
+    ``sessions`` needs the key, session_start and session_end; a session is open from its first to its last moment, both
+    included. One that runs past midnight counts on every day it touches. Log times are whole
+    seconds, so after adding up what starts and ends in each, a day of one key has at most 86,400 rows to order,
+    however many sessions there are.
+    """
+    first, last = F.unix_micros("session_start"), F.unix_micros("session_end")
+    days = F.explode(F.sequence(F.floor(first / MICROS_PER_DAY), F.floor(last / MICROS_PER_DAY)))
+    open_on = sessions.select(key, first.alias("first"), last.alias("last"), days.alias("day"))
+    start = F.greatest("first", F.col("day") * MICROS_PER_DAY)
+    change = lambda at, starts, ends: F.struct(at.alias("at"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))
+    changes = F.inline(F.array(change(start, 1, 0), change(F.col("last"), 0, 1)))
+    # A session that goes on after midnight has its end on a later day and closes nothing on this one.
+    today = open_on.select(key, "day", changes).where(F.floor(F.col("at") / MICROS_PER_DAY) == F.col("day"))
+    moments = today.groupBy(key, "day", "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    so_far = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    is_open = F.sum(F.col("starts") - F.col("ends")).over(so_far) + F.col("ends")
+    days_of = moments.withColumn("open", is_open).groupBy(key, "day").agg(
+        F.sum("starts").cast("bigint").alias("sessions"), F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak")
+    )
+    return days_of.select(
+        key,
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        "sessions",
+        F.col("peak.open").cast("bigint").alias("peak_sessions"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_at"),
+    )
+
+
 SPIKE_SIGMAS = 3.0
 
 

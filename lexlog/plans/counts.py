@@ -8,13 +8,18 @@ them, and check that a count table survives a write and a reload.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexlog.functions.text import utf16_key as utf16_order
 from lexlog.operators import saved_counts as S
+from lexlog.operators.running import numbered
 from lexlog.operators.words import tokenize, word_counts
+from lexlog.plans.jobs import domain_counts
+from lexlog.plans.logs import DOMAIN_REQUEST_COUNTS_SQL
 from lexlog.plans.reference_sql import strict_int, utf16_key, words_of
 from lexlog.session import scratch_path
 from lexlog.sources.counts import read_counts, reload_count_lines, write_counts
-from lexlog.sources.tables import saved_counts, text_lines
+from lexlog.sources.tables import access_lines, saved_counts, text_lines
 
 _RELOADED = f"""
 SELECT line_id, kind, file_path, line,
@@ -112,3 +117,33 @@ def count_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 COUNT_TABLE_ROUND_TRIP_SQL = f"""
 SELECT word AS key, count(*) AS n FROM (SELECT unnest({words_of('line')}) AS word FROM text_lines) GROUP BY word
 """
+
+
+def save_ordered_counts(counts: DataFrame, key_col: str, path: str) -> DataFrame:
+    """Writes a count table as key<TAB>n lines in UTF-16 order of its keys; returns ``(position, key, n)``.
+
+    Fails if ``path`` exists.
+    """
+    placed = numbered(counts.select(F.col(key_col).alias("key"), "n"), [utf16_order("key")])
+    write_counts(placed, "key", path)
+    return placed.select("position", "key", "n")
+
+
+def ordered_count_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(kind, position, key, n)``: the word and the domain count table in key order, each saved to a folder of its own."""
+    tables = {
+        "words": (word_counts(tokenize(text_lines(spark, tables_dir))), "word"),
+        "hosts": (domain_counts(access_lines(spark, tables_dir)), "host"),
+    }
+    saved = [
+        save_ordered_counts(counts, key, scratch_path(spark, f"ordered-{kind}")).select(F.lit(kind).alias("kind"), "*")
+        for kind, (counts, key) in tables.items()
+    ]
+    return saved[0].unionByName(saved[1])
+
+
+ORDERED_COUNT_TABLES_SQL = f"""
+SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY {utf16_key('key')}) AS position, key, n
+FROM (SELECT 'words' AS kind, key, n FROM ({COUNT_TABLE_ROUND_TRIP_SQL})
+      UNION ALL SELECT 'hosts', host, n FROM ({DOMAIN_REQUEST_COUNTS_SQL}))
+"""

@@ -562,28 +562,28 @@ def edge_bandwidth_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
         timed, [F.substring_index("source_file", "/", 1).alias("site"), slot.alias("slot")], *B.served_aggregates()
     ).where("served_requests > 0")
     month = F.trunc(F.date_from_unix_date(F.floor(F.col("slot") / SLOTS_PER_DAY).cast("int")), "month")
-    # A site has at most 8,928 slots a month, however many requests.
-    busiest = Window.partitionBy("site", "month").orderBy(F.desc("served_bytes"))
-    placed = slots.withColumn("month", month).withColumn("place", F.row_number().over(busiest))
-    set_aside = F.floor(F.dayofmonth(F.last_day("month")) * SLOTS_PER_DAY / 20)
-    left = F.max(F.when(F.col("place") > set_aside, F.col("served_bytes")))
-    return (
-        placed.groupBy("site", "month")
-        .agg(
-            F.sum("served_bytes").cast("bigint").alias("served_bytes"),
-            F.max("served_bytes").cast("bigint").alias("peak_bytes"),
-            F.coalesce(left, F.lit(0)).cast("bigint").alias("p95_bytes"),
-        )
-        .withColumn("p95_mbps", F.col("p95_bytes") * 8 / SLOT_SECONDS / 1_000_000)
+    # A site has at most 8,928 slots a month, however many requests. Empty ones hold 0, which is more than a negative size.
+    by_month = slots.withColumn("month", month).groupBy("site", "month").agg(
+        F.sum("served_bytes").cast("bigint").alias("served_bytes"), F.collect_list(F.col("served_bytes").cast("bigint")).alias("busy")
     )
+    n_slots = (F.dayofmonth(F.last_day("month")) * SLOTS_PER_DAY).cast("int")
+    every = F.sort_array(F.concat("busy", F.array_repeat(F.lit(0).cast("bigint"), n_slots - F.size("busy"))), asc=False)
+    return by_month.select("site", "month", "served_bytes", every.alias("every"), n_slots.alias("n_slots")).select(
+        "site",
+        "month",
+        "served_bytes",
+        F.get("every", F.lit(0)).alias("peak_bytes"),
+        F.get("every", F.floor(F.col("n_slots") / 20).cast("int")).alias("p95_bytes"),
+    ).withColumn("p95_mbps", F.col("p95_bytes") * 8 / SLOT_SECONDS / 1_000_000)
 
 
 EDGE_BANDWIDTH_P95_SQL = f"""
 SELECT *, p95_bytes * 8 / 300::DOUBLE / 1000000::DOUBLE AS p95_mbps FROM (
-  SELECT site, month, CAST(sum(b) AS BIGINT) AS served_bytes, CAST(max(b) AS BIGINT) AS peak_bytes,
-         CAST(coalesce(list_reverse_sort(list(b))[day(last_day(month)) * 288 // 20 + 1], 0) AS BIGINT) AS p95_bytes
+  SELECT site, month, CAST(sum(b) AS BIGINT) AS served_bytes,
+         CAST(CASE WHEN count(*) < slots THEN greatest(max(b), 0) ELSE max(b) END AS BIGINT) AS peak_bytes,
+         CAST(list_reverse_sort(list(b) || list_transform(range(slots - count(*)), lambda i: 0))[slots // 20 + 1] AS BIGINT) AS p95_bytes
   FROM (SELECT split_part(source_file, '/', 1) AS site, CAST(date_trunc('month', event_time) AS DATE) AS month,
-               time_bucket(INTERVAL 5 MINUTE, event_time) AS slot, coalesce(sum(bytes), 0) AS b
+               day(last_day(event_time)) * 288 AS slots, time_bucket(INTERVAL 5 MINUTE, event_time) AS slot, coalesce(sum(bytes), 0) AS b
         FROM ({REQUEST_FIELDS}) WHERE status = 200 AND event_time IS NOT NULL GROUP BY ALL)
-  GROUP BY site, month)
+  GROUP BY site, month, slots)
 """

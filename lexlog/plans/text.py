@@ -14,6 +14,7 @@ from lexlog.functions.text import byte_length, utf16_key
 from lexlog.operators import words as W
 from lexlog.operators.graph import stationary_rank
 from lexlog.operators.ranking import ranked, ranked_top_k_per_group
+from lexlog.operators.search_index import read_index, word_postings, write_index
 from lexlog.plans import jobs
 from lexlog.plans.reference_sql import utf16_key as sql_utf16, words_of
 from lexlog.session import checkpoint_root, scratch_path
@@ -265,3 +266,19 @@ WITH per_doc AS (SELECT doc_path, word, count(*) AS n
 SELECT doc_path, row_number() OVER (PARTITION BY doc_path ORDER BY score DESC, {sql_utf16('word')}) AS rank, word, n, n_docs, score
 FROM scored QUALIFY rank <= {KEYWORDS}
 """
+
+
+def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, doc_path, n, lines)``: which documents hold each word and on which lines.
+
+    The index is stored so that ``lexlog.operators.search_index.look_up`` reads one word without a full scan.
+    """
+    path = scratch_path(spark, "search-index")
+    write_index(word_postings(text_lines(spark, tables_dir)), path)
+    return read_index(spark, path)
+
+
+CORPUS_SEARCH_INDEX_SQL = f"""
+SELECT word, doc_path, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT doc_path, line_no, unnest({words_of('line')}) AS word FROM text_lines) GROUP BY word, doc_path
+"""

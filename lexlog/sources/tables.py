@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the three raw input tables.
+"""Declared schemas and readers for the raw input tables.
 
 Reading with a declared schema avoids inference and makes a drifted file fail
 loudly instead of silently changing column types.
@@ -45,10 +45,22 @@ SAVED_COUNTS_SCHEMA = StructType(
     ]
 )
 
+LABELLED_REQUESTS_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("line", StringType()),
+        StructField("label", StringType()),
+    ]
+)
+
+LABELLED_TEXTS_SCHEMA = StructType([*TEXT_LINES_SCHEMA.fields, StructField("language", StringType())])
+
 SCHEMAS = {
     "access_lines": ACCESS_LINES_SCHEMA,
     "text_lines": TEXT_LINES_SCHEMA,
     "saved_counts": SAVED_COUNTS_SCHEMA,
+    "labelled_requests": LABELLED_REQUESTS_SCHEMA,
+    "labelled_texts": LABELLED_TEXTS_SCHEMA,
 }
 
 

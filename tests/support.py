@@ -61,6 +61,7 @@ def _norm(v):
 def rows_equal(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
     """Asserts equal multisets of rows, doubles compared with a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    actual, expected = ([tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows] for rows in (actual, expected))
 
     def key(row):
         return tuple((0, "") if v is None else (1, str(v)) if isinstance(v, float) is False else (2, "") for v in row)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lexlog.plans import approximate, behaviour, counts, incremental, ingest, jobs, logs, text
+from lexlog.plans import approximate, behaviour, counts, incremental, ingest, jobs, logs, text, traffic
 from support import duck, rows_equal, tables_dir
 
-MODULES = (text, logs, counts, ingest, incremental)
+MODULES = (text, logs, counts, ingest, incremental, traffic)
 WITH_SQL = sorted(
     (module.__name__.rsplit(".", 1)[-1], name[: -len("_SQL")].lower())
     for module in MODULES
@@ -72,10 +72,10 @@ def test_behaviour_queries_are_well_formed(spark):
     d = tables_dir("sf0.01")
     langs = behaviour.language_identification(spark, d)
     assert langs.count() == spark.read.parquet(f"{d}/text_lines.parquet").select("doc_path").distinct().count()
-    assert {r.language for r in langs.collect()} <= {"cjk", "greek", "latin_diacritics", "latin", "unknown"}
-    crawlers = behaviour.crawler_detection(spark, d).orderBy(F.desc("score")).limit(1).first()
+    assert {r.language for r in langs.collect()} <= {"tavish", "solnic", "keraic", "mizuan", "unknown"}
+    crawlers = behaviour.crawler_detection(spark, d)
     busiest = logs.status_counts_by_host(spark, d).groupBy("host").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).first()
-    assert crawlers.host == busiest.host
+    assert crawlers.where(F.col("host") == busiest.host).first().is_crawler
     clusters = behaviour.host_traffic_clusters(spark, d)
     assert clusters.where("cluster < 0 or cluster > 3").count() == 0
     forecast = behaviour.request_volume_forecast(spark, d)

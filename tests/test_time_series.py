@@ -7,8 +7,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lexlog.operators.sessions import host_sessions, traffic_spikes
+from lexlog.plans import logs
 
 MINUTE = 60_000_000
 
@@ -75,3 +77,15 @@ def test_spikes_match_brute_force(spark):
     got = {(r.host, micros(r.hour) // (60 * MINUTE)) for r in traffic_spikes(df).collect()}
     assert got == expected
     assert ("hot", 3) in got
+
+
+def test_bandwidth_counts_empty_slots_as_zero(spark, tmp_path):
+    line = 'a.example - - [01/Feb/2026:{}:00 +0000] "GET / HTTP/1.1" 200 {}'
+    rows = [(1, "s1/x", 1, line.format("00:00", -100)), (2, "s2/x", 1, line.format("00:00", 50))]
+    rows += [(i, "s3/x", i, line.format(f"{i // 12 % 24:02d}:{i % 12 * 5:02d}", 1000 + i).replace("01/", f"{1 + i // 288:02d}/")) for i in range(600)]
+    schema = "log_id long, source_file string, line_no long, line string"
+    df = spark.createDataFrame(rows, schema).withColumn("ingested_at", F.lit("2026-02-02").cast("timestamp_ntz"))
+    df.write.parquet(str(tmp_path / "access_lines.parquet"))
+    found = {r.site: (r.served_bytes, r.peak_bytes, r.p95_bytes) for r in logs.edge_bandwidth_p95(spark, str(tmp_path)).collect()}
+    # February 2026 has 8,064 slots, of which the busiest 403 are set aside.
+    assert found == {"s1": (-100, 0, 0), "s2": (50, 50, 0), "s3": (sum(range(1000, 1600)), 1599, 1599 - 403)}
