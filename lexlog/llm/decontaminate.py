@@ -56,14 +56,16 @@ class ItemIndex:
     prints: np.ndarray
     shingles: np.ndarray  # all shingles of all items, sorted
     weights: dict[int, float]
+    typical: np.ndarray  # mean weight of each item's shingles, which a shingle of no item gets beside it
     owners: dict[int, list[int]]
     tables: np.ndarray  # [block, value of the block, item]: whether the item is near there
 
 
-def index_items(items: list[tuple[int, str]]) -> list[ItemIndex]:
+def index_items(items: list[tuple[int, str]], shared: dict[tuple[int, int], int]) -> list[ItemIndex]:
     """Items grouped by shingle size: five words, or all words of a shorter item. Items without words are left out.
 
-    A shingle found in several items weighs less: one divided by their number.
+    A shingle found in several items weighs less: one divided by the number of their texts. ``shared`` holds that number by shingle
+    size and shingle, where it is more than one.
     """
     hashes, by_size = CaselessHashes(), {}
     for item_id, text in items:
@@ -77,13 +79,14 @@ def index_items(items: list[tuple[int, str]]) -> list[ItemIndex]:
         for i, (_, shingles) in enumerate(group):
             for s in set(shingles.tolist()):
                 owners.setdefault(s, []).append(i)
-        weights = {s: 1 / len(o) for s, o in owners.items()}
+        weights = {s: 1 / shared.get((size, s), 1) for s in owners}
+        typical = np.array([sum(map(weights.__getitem__, x)) / len(x) for x in (set(s.tolist()) for _, s in group)], np.float32)
         prints = np.array([fingerprint((bit_signs(s) * np.array([[weights[x]] for x in s.tolist()], np.float32)).sum(axis=0)) for _, s in group], np.uint64)
         blocks = [((prints >> np.uint64(BLOCK_BITS * b)) & np.uint64(255)).astype(int) for b in range(BLOCKS)]
         found.append(
             ItemIndex(
                 size, [i for i, _ in group], [frozenset(s.tolist()) for _, s in group], np.array([len(s) for _, s in group]), prints,
-                np.array(sorted(owners), dtype=np.uint64), weights, owners, np.stack([near[:, b] for b in blocks]),
+                np.array(sorted(owners), dtype=np.uint64), weights, typical, owners, np.stack([near[:, b] for b in blocks]),
             )
         )
     return found
@@ -105,7 +108,7 @@ def matches(words: np.ndarray, index: ItemIndex) -> list[tuple[int, float, int,
     for hit in hits.tolist():
         for item in index.owners[int(shingles[hit])]:
             places.setdefault(item, []).append(hit)
-    weights = np.ones(len(shingles), dtype=np.float32)
+    weights = np.zeros(len(shingles), dtype=np.float32)
     weights[hits] = [index.weights[int(s)] for s in shingles[hits]]
     found = []
     for item, own in sorted(places.items()):
@@ -113,7 +116,8 @@ def matches(words: np.ndarray, index: ItemIndex) -> list[tuple[int, float, int,
         spread = np.unique(np.clip(np.add.outer(own, np.arange(1 - length, 1)), 0, len(shingles) - length))
         for group in np.split(spread, np.flatnonzero(np.diff(spread) > length) + 1):
             low, high = int(group[0]), int(group[-1]) + length
-            sums = np.vstack([np.zeros((1, 64), np.float32), np.cumsum(bit_signs(shingles[low:high]) * weights[low:high, None], axis=0)])
+            here = np.where(weights[low:high] > 0, weights[low:high], index.typical[item])
+            sums = np.vstack([np.zeros((1, 64), np.float32), np.cumsum(bit_signs(shingles[low:high]) * here[:, None], axis=0)])
             prints = fingerprint(sums[group - low + length] - sums[group - low])
             near = np.zeros(len(group), dtype=bool)
             for b in range(BLOCKS):
@@ -128,10 +132,26 @@ def matches(words: np.ndarray, index: ItemIndex) -> list[tuple[int, float, int,
 
 
 def similarity(shingles: np.ndarray, index: ItemIndex, item: int) -> float:
-    """Weight of the shared shingles by the weight of all shingles; one that no item has weighs 1."""
+    """Weight of the shared shingles by the weight of all shingles, or their plain share if that is more.
+
+    So what several items have in common can't hide an item, and a rare part that stayed can still give one away.
+    """
     here, there = set(shingles.tolist()), index.sets[item]
-    weight = lambda s: sum(index.weights.get(x, 1.0) for x in s)
-    return weight(here & there) / weight(here | there)
+    typical = float(index.typical[item])
+    weight = lambda s: sum(index.weights.get(x, typical) for x in s)
+    return max(weight(here & there) / weight(here | there), len(here & there) / len(here | there))
+
+
+def item_shingles(items: DataFrame) -> DataFrame:
+    """``(size, shingle)``: the distinct shingles of every distinct text."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = CaselessHashes()
+        for batch in batches:
+            for words in map(hashes.of, batch["text"]):
+                yield pd.DataFrame({"size": min(SHINGLE_WORDS, len(words)), "shingle": np.unique(in_order(words)).view(np.int64)})
+
+    return items.select("text").distinct().mapInPandas(cut, "size int, shingle long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -145,19 +165,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
     parts = items.count() // ITEMS_AT_ONCE + 1
     texts = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    counts = stored(item_shingles(items).groupBy("size", "shingle").agg(F.count("*").alias("n")).filter("n > 1"), "item-shingles")
     found = None
     for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        one = texts.mapInPandas(scan([(r["item_id"], r["text"]) for r in rows]), MATCH)
+        chosen = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
+        rows = chosen.orderBy("item_id", "text").collect()
+        shared = item_shingles(chosen).distinct().join(counts, ["size", "shingle"]).collect()  # no more than the shingles of the part
+        weighed = {(r["size"], r["shingle"] % 2**64): r["n"] for r in shared}
+        one = texts.mapInPandas(scan([(r["item_id"], r["text"]) for r in rows], weighed), MATCH)
         found = one if found is None else found.unionByName(one)
     return found
 
 
-def scan(items: list[tuple[int, str]]):
+def scan(items: list[tuple[int, str]], shared: dict[tuple[int, int], int]):
     """The function that looks for these items in batches of documents."""
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        indexes, hashes = index_items(items), CaselessHashes()
+        indexes, hashes = index_items(items, shared), CaselessHashes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
