@@ -9,9 +9,11 @@ fall away.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,17 @@ TARGETS = 8  # fullest sequences that each one tries to fill up per round
 ODD_SPACES = "\x1c\x1d\x1e\x1f"
 
 
+def all_letters(word: str) -> bool:
+    """Whether the tokenizer still sees only letters after its normalization, which splits some into a letter and a mark."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, so that a worker which runs several tasks keeps the words that it knows."""
+    return WordEncoder(path)
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
 
@@ -51,7 +64,7 @@ class WordEncoder:
             self.known.clear()
         new = set().union(*split) - self.known.keys()
         # The mark after a word is a token of its own, so the word is encoded without it.
-        marked = {w for w in new if w[-1:] in MARKS and w[:-1].isalpha()}
+        marked = {w for w in new if w[-1:] in MARKS and all_letters(w[:-1])}
         plain = list((new - marked | {w[:-1] for w in marked} | set(MARKS)) - self.known.keys())
         for start in range(0, len(plain), 20_000):
             part = plain[start : start + 20_000]
@@ -71,7 +84,7 @@ def tokenized_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end, width = WordEncoder(tokenizer_path), np.array([separator], dtype="<u4").tobytes(), 4 * capacity
+        encoder, end, width = word_encoder(tokenizer_path), np.array([separator], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.iloc[first : first + 1000]
@@ -118,7 +131,8 @@ def improve(bins: list[list[int]], size: list[int], capacity: int) -> None:
     or no step raises the sum of squared fills.
 
     Each step shifts tokens from a bin to one at least as full: a move, an exchange of one
-    for one, or of two for one. So every step raises the sum, and the search ends.
+    for one, or of two for one. So every step raises the sum, and the search ends. In a round, a bin tries the ``TARGETS``
+    fullest ones; those fill up or stay as they are, so others come up in later rounds only as far as these change.
     """
     fill = [sum(size[i] for i in items) for items in bins]
     fewest = -(-sum(fill) // capacity)
