@@ -10,8 +10,9 @@ with a probability below one in a million. Documents with the same shingles are
 
 Groups, not pairs, are the result, so the members of a band first meet a few pivots only: the
 most central member, others in changing orders, and, where a band still holds several groups,
-the most central member of another group. That joins most groups at little cost. Every candidate pair that is then
-still split between two groups is compared as well, so no link is lost.
+the most central member of another group. That joins most groups at little cost. Documents of bands that are then still
+split between groups are compared in full: every pair of different groups that has one of its rarest shingles in common is counted,
+and two similar documents always have.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexlog.llm.graph import components
@@ -137,17 +138,42 @@ def paired(met: DataFrame) -> DataFrame:
     return met.filter("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
-def split_pairs(members: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
-    """All pairs (a, b) that share a band but no group and have not been tried."""
+def between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(band, doc_id, group)``: the members of the bands that hold documents of several groups."""
     placed = members.select("band", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
     mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    placed = stored(placed.join(mixed, "band"), "bands")
+    return stored(placed.join(mixed, "band"), "bands")
+
+
+def split_pairs(placed: DataFrame, tried: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a band but no group and have not been tried."""
     other = placed.select("band", F.col("doc_id").alias("pivot"), F.col("group").alias("other"))
     return paired(placed.join(other, "band").filter(F.col("group") < F.col("other"))).join(tried.select("a", "b"), ["a", "b"], "left_anti")
 
 
+def rare_shingles(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(band, doc_id)``: of every class, as many of its rarest shingles as two similar documents must have one of in common.
+
+    Two documents that share 75% of all their shingles can't differ in more than a quarter of either's. So one of the rarest quarter
+    and one more is in both, in any order that is the same for all. With the rarest first, a passage that thousands of
+    otherwise different documents hold comes last and brings none of them together.
+    """
+    sets = stored(fragments(docs, classes.select("doc_id", "s1")), "fragments")
+    single = sets.select("doc_id", F.explode("shingles").alias("band"))
+    held = single.join(single.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band").join(classes.select("doc_id", "n_shingles"), "doc_id")
+    own = Window.partitionBy("doc_id")
+    placed = held.select(
+        "band",
+        "doc_id",
+        # Shingles of no other document come before all others.
+        (F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "band"))).alias("place"),
+        (F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILARITY_PERCENT / 100) + 1).alias("enough"),
+    )
+    return placed.filter("place <= enough").select("band", "doc_id")
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """The group of near copies that every document belongs to.
 
@@ -194,7 +220,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         links = links.unionByName(more)
         groups = stored(components(links), "groups")
 
-    apart = stored(agreeing(split_pairs(weighed, groups, tried.unionByName(retried)), classes), "pairs")
+    crowd = between_groups(weighed, groups).select("doc_id").distinct()
+    rare = rare_shingles(docs, classes.join(crowd, "doc_id"))
+    apart = stored(agreeing(split_pairs(between_groups(rare, groups), tried.unionByName(retried)), classes), "pairs")
     last = stored(similar(apart, docs, classes), "links")
     if last.take(1):
         groups = stored(components(links.unionByName(last)), "groups")
