@@ -69,12 +69,12 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     )
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_emptied: bool = False) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_percent: int | None = None) -> DataFrame:
     """Every row with the lines that it keeps as ``text``, plus n_lines and n_dropped.
 
     Kept lines are joined by line feeds; a document that loses all its lines has an empty text, and so
-    has one whose text is null. With ``keep_emptied``, a document that would have nothing but blank lines left
-    loses none. Columns named n_lines or n_dropped are replaced.
+    has one whose text is null. With ``copy_percent``, a document that would lose at least that percentage of its characters, blanks at the
+    ends of lines aside, is taken for a copy of others and loses none. Columns named n_lines or n_dropped are replaced.
     """
     kept = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     bitmaps = keep_bitmaps(docs, min_docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "keep")
@@ -91,9 +91,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_emptied: b
     stays = F.expr("filter(lines, (line, i) -> (shiftright(bits[i div 64], i % 64) & 1) = 1)")
     left = F.when(F.col("bits").isNull(), F.col("lines")).otherwise(stays)
     cut = with_bits.select(*kept, "lines", F.inline(F.array(F.struct(left.alias("left")))))
-    if keep_emptied:
-        written = F.exists("left", lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-        cut = cut.select(*kept, "lines", F.inline(F.array(F.struct(F.when(written, F.col("left")).otherwise(F.col("lines")).alias("left")))))
+    if copy_percent is not None:
+        written = lambda lines: F.char_length(F.array_join(F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS))), ""))
+        is_copy = written("left") * 100 <= written("lines") * (100 - copy_percent)
+        cut = cut.select(*kept, "lines", F.inline(F.array(F.struct(F.when(is_copy, F.col("lines")).otherwise(F.col("left")).alias("left")))))
     return (
         cut.select(*kept, F.size("lines").cast("long").alias("n_lines"), "left")
         .select(*kept, "n_lines", (F.col("n_lines") - F.size("left")).alias("n_dropped"), F.array_join("left", "\n").alias("text"))
