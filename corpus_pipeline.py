@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlog.llm import decontaminate, line_dedup, near_copies, packing, toxicity
+from lexlog.llm.shingles import SIMILARITY_PERCENT
 from lexlog.llm.tables import read, stored
 
 
@@ -22,9 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes lines that many documents share out of all of them.
 
-    A document made of such lines only stays as it is: it has many copies, and the next stage keeps one of them.
+    A document that is made of such lines to the degree that makes near copies stays as it is, since otherwise no document would
+    keep what the copies have in common. The next stage keeps one of them.
     """
-    found = line_dedup.drop_shared_lines(docs, keep_emptied=True)
+    found = line_dedup.drop_shared_lines(docs, copy_percent=SIMILARITY_PERCENT)
     text = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", text.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
