@@ -40,21 +40,28 @@ def learn_dictionaries(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUA
     """Dictionary content per language, from the columns doc_id, text and lang.
 
     At most ``docs_per_language`` documents of each language are read, chosen by
-    a hash of the id. Every document gives an equal share of the dictionary.
+    a hash of the id. Every document gives an equal share of the dictionary, from a place in its text
+    that a hash chooses, so what many texts begin with doesn't fill it.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # Twice as many as needed pass the hash, which leaves few to rank however large the language is.
+    likely = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n") < 2_000_000 * docs_per_language
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
     chosen = (
-        docs.filter(F.col("lang").isNotNull())
-        .select("doc_id", "lang")
+        known.join(F.broadcast(sizes), "lang")
+        .filter(likely)
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= docs_per_language)
         .select("doc_id", F.col("lang").alias("known"))
     )
-    share = 4 * DICTIONARY_BYTES // docs_per_language  # most short texts give less
+    share = DICTIONARY_BYTES // docs_per_language - 1
+    width = 2 * share  # digits and symbols fall away
+    place = 1 + F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.char_length("text") - width, F.lit(1))).cast("int")
     rows = (
         docs.filter(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "known", F.substring("text", 1, share * 2).alias("text"))
+        .select("doc_id", "known", F.substring("text", place, F.lit(width)).alias("text"))
         .orderBy("doc_id", "text")
         .collect()
     )

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlog.llm.tables import fold, labelled_sample, read
+from lexlog.llm.tables import fold, labelled_sample, read, stored
 
 LABELLED_ROWS = 3000  # of each label, at most
 PAIRS = 60_000
 ACCEPT = 0.7  # score at the quantile that separates accepted documents
 PENALTY = 1e-3
+QUANTILE_STEP = 0.001
 
 PUNCTUATION = np.frombuffer(string.punctuation.encode(), dtype=np.uint8)
 
@@ -95,7 +96,10 @@ def fit_preferences(features: np.ndarray, labels: np.ndarray, pairs: int = PAIRS
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELLED_ROWS) -> QualityModel:
-    """Fits on at most ``rows_per_label`` documents of each label; only their features reach the driver."""
+    """Fits on at most ``rows_per_label`` documents of each label; only their features reach the driver.
+
+    The threshold comes from all labelled documents: it lies where the share of scores below is their share of bad ones.
+    """
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
@@ -108,7 +112,21 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABE
         .collect()
     )
     x = np.array([r["x"] for r in rows]).reshape(len(rows), len(text_features("")))
-    return fit_preferences(x, np.array([r["label"] for r in rows], dtype=int))
+    model = fit_preferences(x, np.array([r["label"] for r in rows], dtype=int))
+    if len({r["label"] for r in rows}) < 2:
+        return model
+
+    @F.pandas_udf("double")
+    def raw_score(texts: pd.Series) -> pd.Series:
+        return pd.Series([float(model.raw(text_features(t))) for t in texts], dtype=float)
+
+    marked = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+    scored = docs.filter(F.col("text").isNotNull()).select("doc_id", raw_score("text").alias("raw")).join(marked, "doc_id")
+    scored = stored(scored, "label-scores")
+    bad = 1 - scored.agg(F.avg("quality")).first()[0]
+    # The middle between the scores just below and just above that share.
+    around = [max(bad - QUANTILE_STEP, 0.0), min(bad + QUANTILE_STEP, 1.0)]
+    return replace(model, threshold=float(np.mean(scored.agg(F.percentile_approx("raw", around, 100_000)).first()[0])))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
