@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexlog.functions.access_log import MICROS_PER_DAY, ntz_micros
 from lexlog.operators.access import domain_requests, parse_access_log, parse_request_fields
 from lexlog.operators.billing import price_usage, served_aggregates
 from lexlog.operators.ranking import top_k
@@ -205,6 +206,46 @@ def start_hourly_requests(
     return _start(writer, available_now)
 
 
+# Recovery from server errors ---------------------------------------------------------------
+
+RECOVERED = "log_id bigint, host string, path string, failed_at timestamp, recovered_at timestamp"
+RECOVERY_WINDOW = "1 hour"
+CLOCK_DAYS = 3
+
+
+def start_error_recovery(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Matches requests that failed with a server error to successes of the same client on the same path within the next hour.
+
+    Both sides may arrive first, up to days late. Lines that arrived more than ``CLOCK_DAYS`` before or after the time that they
+    carry take no part, so with lines read in the order of their arrival none comes later than twice that behind
+    the newest. The watermark allows for it, and rows that nothing can match any more leave the state.
+    """
+    fields = parse_request_fields(lines.where("ingested_at is not null"), keep=("log_id", "ingested_at"), with_micros=True)
+    off = F.abs(ntz_micros("ingested_at") - F.col("event_us"))
+    timed = fields.where(F.col("path").isNotNull() & (off <= CLOCK_DAYS * MICROS_PER_DAY))
+    lateness = f"{2 * CLOCK_DAYS} days"
+    failures = timed.where("status between 500 and 599").select("log_id", "host", "path", F.col("event_time").alias("failed_at"))
+    successes = timed.where("status = 200").select(
+        F.col("host").alias("again_host"), F.col("path").alias("again_path"), F.col("event_time").alias("recovered_at")
+    )
+    # A client's successes on a path within one second count once, so a busy pair adds at most 3,600 rows an hour.
+    successes = successes.withWatermark("recovered_at", lateness).dropDuplicates(["again_host", "again_path", "recovered_at"])
+    same = "host = again_host AND path = again_path"
+    soon = f"recovered_at >= failed_at AND recovered_at <= failed_at + INTERVAL {RECOVERY_WINDOW}"
+    matches = failures.withWatermark("failed_at", lateness).join(successes, F.expr(f"{same} AND {soon}"))
+    writer = matches.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(BatchFolders(output, _first_matches))
+    return _start(writer, available_now)
+
+
+def _first_matches(batch: DataFrame) -> dict[str, DataFrame]:
+    return {"recovered": batch.groupBy("log_id", "host", "path", "failed_at").agg(F.min("recovered_at").alias("recovered_at"))}
+
+
+def error_recovery_table(spark: SparkSession, output: str) -> DataFrame:
+    """``(log_id, host, path, failed_at, recovered_at)``: every failure with a match so far, and its earliest success."""
+    return _first_matches(BatchFolders(output, _first_matches).read(spark, "recovered", RECOVERED))["recovered"]
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -117,3 +117,35 @@ def test_keyed_upsert_replays_and_compacts(spark, tmp_path):
             sink(spark.createDataFrame(rows, "key string, n bigint"), batch_id)
     assert sorted(map(tuple, sink.read().collect())) == [("a", 3), ("b", 7), ("c", 6)]
     assert sorted(map(tuple, sink.latest(upto=2).collect())) == [("a", 2), ("b", 1), ("c", 5)]
+
+
+def test_error_recovery_is_the_same_in_any_batches_and_after_a_restart(spark, tmp_path):
+    start = dt.datetime(2026, 10, 5, 10)
+    rows = []
+
+    def add(host, path, minutes, status, arrives):
+        at = (start + dt.timedelta(minutes=minutes)).strftime("%d/%b/%Y:%H:%M:%S +0000")
+        rows.append((len(rows), "edge-a/x", len(rows), start + dt.timedelta(minutes=arrives), f'{host} - - [{at}] "GET {path} HTTP/1.1" {status} 5'))
+
+    add("a", "/x", 0, 503, 1)  # recovers after 20 minutes; that success arrives last
+    add("a", "/x", 59, 200, 60)
+    add("a", "/y", 0, 500, 1)  # exactly one hour later still counts
+    add("a", "/y", 60, 200, 61)
+    add("a", "/z", 0, 500, 1)  # a second too late, another client, another path
+    add("a", "/z", 60.02, 200, 61)
+    add("b", "/z", 5, 200, 61)
+    add("c", "/x", 10, 200, 62)  # the success arrives a day before the failure
+    add("c", "/x", 5, 599, 62 + 1440)
+    add("d", "/x", 0, 500, 5000)  # arrived too long after the request to take part
+    add("d", "/x", 1, 200, 5000)
+    add("a", "/x", 20, 200, 3000)
+    rows.sort(key=lambda r: r[3])
+    expected = [(0, 20), (2, 60), (8, 10)]
+    for files_per_batch in (1, 3):
+        arrivals, out, ck = (str(tmp_path / f"{x}{files_per_batch}") for x in ("arrivals", "out", "ck"))
+        for first in range(0, len(rows), 4):
+            for row in rows[first : first + 4]:
+                _arrive(spark, [row], ACCESS_LINES_SCHEMA, arrivals)
+            S.run_available(S.start_error_recovery(S.read_arrivals(spark, arrivals, "access_lines", files_per_batch), out, ck))
+        found = S.error_recovery_table(spark, out).collect()
+        assert sorted((r.log_id, (r.recovered_at.replace(tzinfo=None) - start).total_seconds() / 60) for r in found) == expected
