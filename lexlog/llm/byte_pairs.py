@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +28,11 @@ from lexlog.llm.tables import read
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_BUCKETS = 1 << 16
-UNITS_PER_BLOCK = 6_000_000  # bounds the memory of a block; only a longer single text exceeds it
-LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")  # no word goes across the start of a space between two other characters
+UNITS_PER_BLOCK = 4_000_000  # bounds the memory of a block; only a longer single text exceeds it
+WORDS_PER_ROW, DOCS_PER_ROW = 10_000, 500
+LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")  # no token goes across the start of a space between two other characters
 
-BLOCK = (
-    "words array<binary>, unit_sizes binary, unit_words binary, "
-    "doc_ids array<string>, doc_sizes binary, doc_units binary"
-)
+BLOCK = "words array<binary>, sizes binary, members binary, doc_ids array<string>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -92,53 +92,66 @@ def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of documents, each with its distinct words and every text as a sequence of references to them.
+    """Blocks of documents: first the distinct words in rows of bounded size, then what the units of the block are made of,
+    then the documents as sequences of units.
 
-    Texts are first cut into units at single spaces, which is fast; only distinct units are split by the pattern.
+    Texts are cut into units at single spaces, which is fast; only distinct units are split by the pattern.
     """
     pattern = regex.compile(PATTERN)
+    packed = lambda numbers: np.array(numbers, dtype=np.int32).tobytes()
+    row = lambda **columns: pd.DataFrame({c: [columns.get(c)] for c in ("words", "sizes", "members", "doc_ids")})
 
-    def block() -> pd.DataFrame:
+    def block() -> Iterator[pd.DataFrame]:
         words: dict[str, int] = {}
         sizes, members = [], []
         for unit in units:
             found = pattern.findall(unit)
             sizes.append(len(found))
             members += [words.setdefault(word, len(words)) for word in found]
-        parts = [np.array(x, dtype=np.int32).tobytes() for x in (sizes, members, doc_sizes)]
-        row = [w.encode("utf-8", "replace") for w in words], parts[0], parts[1], doc_ids, parts[2], b"".join(doc_units)
-        return pd.DataFrame([row], columns=["words", "unit_sizes", "unit_words", "doc_ids", "doc_sizes", "doc_units"])
+        every = [w.encode("utf-8", "replace") for w in words]
+        for start in range(0, len(every), WORDS_PER_ROW):
+            yield row(words=every[start : start + WORDS_PER_ROW])
+        yield row(sizes=packed(sizes), members=packed(members))
+        for start in range(0, len(doc_ids), DOCS_PER_ROW):
+            part = slice(start, start + DOCS_PER_ROW)
+            yield row(doc_ids=doc_ids[part], sizes=packed(doc_sizes[part]), members=b"".join(doc_units[part]))
 
     units, doc_ids, doc_sizes, doc_units, total = {}, [], [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             found = LONE_SPACE.split(text or "")
             if total and total + len(found) > UNITS_PER_BLOCK:
-                yield block()
+                yield from block()
                 units, doc_ids, doc_sizes, doc_units, total = {}, [], [], [], 0
             doc_ids.append(doc_id)
             doc_sizes.append(len(found))
             doc_units.append(np.fromiter((units.setdefault(u, len(units)) for u in found), np.int32, len(found)).tobytes())
             total += len(found)
     if doc_ids:
-        yield block()
+        yield from block()
 
 
-def scatter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The ids of every document, from the ids of the words of its block."""
+def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of every document, from the ids of the words of its block. Rows come in the order in which ``gather`` made them."""
+
+    def joined(parts: list[bytes], sizes: bytes, members: bytes) -> list[bytes]:
+        ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
+        found = np.frombuffer(members, np.int32)
+        return [b"".join(map(parts.__getitem__, found[s:e].tolist())) for s, e in zip([0, *ends], ends)]
+
+    words, units = [], []
     for batch in batches:
-        for row in batch.itertuples():
-            codes = [np.asarray(ids, dtype="<u4").tobytes() for ids in row.ids]
-            ends = np.cumsum(np.frombuffer(row.unit_sizes, np.int32)).tolist()
-            members = np.frombuffer(row.unit_words, np.int32).tolist()
-            units = [b"".join(map(codes.__getitem__, members[a:b])) for a, b in zip([0, *ends], ends)]
-            place = 0
-            for start in range(0, len(row.doc_ids), 1000):
-                texts = []
-                for size in np.frombuffer(row.doc_sizes, np.int32)[start : start + 1000].tolist():
-                    texts.append(b"".join(map(units.__getitem__, np.frombuffer(row.doc_units, np.int32, size, 4 * place).tolist())))
-                    place += size
-                yield pd.DataFrame({"doc_id": row.doc_ids[start : start + 1000], "ids": texts})
+        for i in range(len(batch)):
+            ids, sizes, members, doc_ids = (batch.column(c)[i] for c in ("ids", "sizes", "members", "doc_ids"))
+            if ids.is_valid:
+                raw = ids.values.flatten().to_numpy().astype("<u4").tobytes()
+                ends = (4 * np.cumsum(pc.list_value_length(ids.values).to_numpy())).tolist()
+                words += [raw[s:e] for s, e in zip([0, *ends], ends)]
+            elif doc_ids.is_valid:
+                texts = joined(units, sizes.as_py(), members.as_py())
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(texts, pa.binary())], ["doc_id", "ids"])
+            else:
+                units, words = joined(words, sizes.as_py(), members.as_py()), []
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -150,7 +163,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType
     blocks = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(gather, BLOCK)
     encoded = blocks.withColumn("ids", F.transform("words", lambda word: encode_word(word, ranks))).drop("words")
-    return encoded.mapInPandas(scatter, "doc_id string, ids binary").select(F.col("doc_id").cast(id_type).alias("doc_id"), "ids")
+    return encoded.mapInArrow(scatter, "doc_id string, ids binary").select(F.col("doc_id").cast(id_type).alias("doc_id"), "ids")
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
