@@ -8,6 +8,7 @@ fall away.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from array import array
@@ -19,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from lexlog.llm.tables import read, stored
@@ -55,8 +57,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.plain = self.plain_word_encoding(path)
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def plain_word_encoding(path: str) -> Encoding:
+        """The same vocabulary for words of letters only, several times as fast: a zero byte stands for the end of a word.
+
+        Ids follow the order of the merges, and bytes joined with the end of the word come before all of them.
+        """
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {token["content"] for token in spec["added_tokens"]}
+        printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+        others = [b for b in range(1, 256) if b not in printable]  # a word of letters holds no zero byte of its own
+        byte_of = {chr(b): b for b in printable} | {chr(257 + i): b for i, b in enumerate(others)}
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            letters = token.removesuffix("</w>")
+            if token not in special and all(c in byte_of for c in letters):
+                ranks[bytes(map(byte_of.__getitem__, letters)) + b"\0" * (letters != token)] = i
+        return Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         # Four control characters separate words for Python but not for the tokenizer.
         split = [[t] if any(c in t for c in ODD_SPACES) else t.split() for t in texts]
@@ -66,6 +88,11 @@ class WordEncoder:
         # The mark after a word is a token of its own, so the word is encoded without it.
         marked = {w for w in new if w[-1:] in MARKS and all_letters(w[:-1])}
         plain = list((new - marked | {w[:-1] for w in marked} | set(MARKS)) - self.known.keys())
+        # A capital sigma at the end of a word has a small letter of its own in Python, but not in the tokenizer.
+        simple = [w for w in plain if all_letters(w) and "Σ" not in w]
+        written = (unicodedata.normalize("NFC", w).lower() + "\0" for w in simple)
+        self.known.update((w, array("I", ids).tobytes()) for w, ids in zip(simple, map(self.plain.encode_ordinary, written)))
+        plain = [w for w in plain if w not in self.known]
         for start in range(0, len(plain), 20_000):
             part = plain[start : start + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
