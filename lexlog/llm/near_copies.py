@@ -147,8 +147,9 @@ def between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(placed.join(mixed, "band"), "bands")
 
 
-def split_pairs(placed: DataFrame, tried: DataFrame) -> DataFrame:
+def split_pairs(members: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
     """All pairs (a, b) that share a band but no group and have not been tried."""
+    placed = between_groups(members, groups)
     other = placed.select("band", F.col("doc_id").alias("pivot"), F.col("group").alias("other"))
     return paired(placed.join(other, "band").filter(F.col("group") < F.col("other"))).join(tried.select("a", "b"), ["a", "b"], "left_anti")
 
@@ -222,7 +223,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     crowd = between_groups(weighed, groups).select("doc_id").distinct()
     rare = rare_shingles(docs, classes.join(crowd, "doc_id"))
-    apart = stored(agreeing(split_pairs(between_groups(rare, groups), tried.unionByName(retried)), classes), "pairs")
+    apart = stored(agreeing(split_pairs(rare, groups, tried.unionByName(retried)), classes), "pairs")
     last = stored(similar(apart, docs, classes), "links")
     if last.take(1):
         groups = stored(components(links.unionByName(last)), "groups")

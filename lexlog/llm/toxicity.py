@@ -40,7 +40,8 @@ DECAY = 0.6  # for each skipped character
 REPEATS = 3  # times that a text holds a part before its repetition counts
 SPAN = 6  # longest stretch that a subsequence may cover
 CODES = 64
-CACHED_STRINGS = 1_000_000
+CACHED_STRINGS = 250_000
+TEXTS_AT_ONCE = 250  # whose strings are held in memory together
 CHUNK = 20_000
 
 SPACED_OUT = re.compile(r"(?<!\S)\w(?:[ .*_-]+\w(?!\w)){2,}")
@@ -305,23 +306,37 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = LAB
     return fit_toxicity([r["text"] for r in rows], np.array([r["label"] for r in rows], dtype=int))
 
 
+def text_scorer(model: ToxicityModel) -> Callable[[pd.Series], np.ndarray]:
+    """A function that scores texts a few at a time and remembers the strings it has seen, both within a fixed bound."""
+    worst: dict[str, float] = {}
+    evidence: dict[str, float] = {}
+
+    def score_few(texts: pd.Series) -> np.ndarray:
+        bags = [strings_of(t) for t in texts]
+        if len(worst) > CACHED_STRINGS:
+            worst.clear()
+            evidence.clear()
+        new = [s for s in set().union(*bags) if s not in worst]
+        scores = string_scores(new, model.table)
+        worst.update(zip(new, scores[:, 0].tolist()))
+        evidence.update(evidence_of(new, scores[:, 1]))
+        return model.score(text_scores(bags, worst, evidence))
+
+    def score(texts: pd.Series) -> np.ndarray:
+        parts = [score_few(texts.iloc[i : i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        return np.concatenate([np.zeros(0), *parts])
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Adds toxicity (0 to 1) and toxic to every row; a text without a word scores lowest."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        worst: dict[str, float] = {}
-        evidence: dict[str, float] = {}
+        found = text_scorer(model)
         for texts in batches:
-            bags = [strings_of(t) for t in texts]
-            if len(worst) > CACHED_STRINGS:
-                worst.clear()
-                evidence.clear()
-            new = [s for s in set().union(*bags) if s not in worst]
-            scores = string_scores(new, model.table)
-            worst.update(zip(new, scores[:, 0].tolist()))
-            evidence.update(evidence_of(new, scores[:, 1]))
-            yield pd.Series(model.score(text_scores(bags, worst, evidence)))
+            yield pd.Series(found(texts))
 
     kept = [c for c in docs.columns if c not in ("toxicity", "toxic")]
     return docs.select(*kept, score(F.col(text_col)).alias("toxicity")).withColumn("toxic", F.col("toxicity") >= REJECT)

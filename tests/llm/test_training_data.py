@@ -9,8 +9,10 @@ import hashlib
 import os
 import random
 import zlib
+from unittest import mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -246,6 +248,16 @@ def test_repeated_strings_are_toxic_together():
     assert found[100:].all() and found[:100].sum() <= 1
 
 
+def test_toxicity_holds_few_texts_in_memory():
+    texts = pd.Series([" ".join(f"w{i}x{k}" for k in range(40)) for i in range(3000)])
+    score = toxicity.text_scorer(toxicity.NOTHING_TOXIC)
+    together = score(texts[:600])
+    assert together.tolist() == [score(texts[i : i + 1])[0] for i in range(600)] and len(score(texts[:0])) == 0
+    with mock.patch.object(toxicity, "strings_of", wraps=toxicity.strings_of) as split, mock.patch.object(toxicity, "text_scores", wraps=toxicity.text_scores) as scored:
+        score(texts)
+    assert split.call_count == 3000 and max(len(call.args[0]) for call in scored.call_args_list) <= toxicity.TEXTS_AT_ONCE
+
+
 def test_toxicity_scores_odd_rows(odd_docs):
     assert all(0 <= r["toxicity"] <= 1 for r in toxicity.score_toxicity(odd_docs, toxicity.NOTHING_TOXIC).collect())
 
