@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lexlog.operators.words import tokenize
 
 FOLDERS = 32
+BYTES_PER_TASK = 4_000_000  # of text, whose words are counted in memory together
 
 
 def folder_of(word: Column, folders: int) -> Column:
@@ -20,7 +21,13 @@ def folder_of(word: Column, folders: int) -> Column:
 
 
 def word_postings(lines: DataFrame) -> DataFrame:
-    """``(word, doc_path, n, lines)``: occurrences of each word in each document, and the numbers of the lines holding it."""
+    """``(word, doc_path, n, lines)``: occurrences of each word in each document, and the numbers of the lines holding it.
+
+    Text is stored compactly, and one file split can hold many millions of words. So lines are first dealt to as many tasks
+    as their size calls for. Each line is whole in one task, which counts its words without another shuffle.
+    """
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    lines = lines.repartition(size // BYTES_PER_TASK + 1, "doc_path", "line_no")
     per_line = tokenize(lines, keep=["doc_path", "line_no"]).groupBy("word", "doc_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
     return per_line.groupBy("word", "doc_path").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("lines"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexlog.operators.lookalikes import one_edit_pairs
 from lexlog.operators.running import numbered, running_sums
+from lexlog.operators import search_index
 from lexlog.operators.search_index import look_up, read_index, word_postings, write_index
 from lexlog.operators.sessions import peak_sessions
 from lexlog.plans import jobs
@@ -105,3 +106,12 @@ def test_sessions_that_touch_or_run_past_midnight_count_as_open(spark):
         ("s", "2026-10-07", 1, 1, "2026-10-07 00:00:00"),
         ("t", "2026-10-06", 1, 1, "2026-10-06 05:00:00"),
     ]
+
+
+def test_large_texts_are_counted_by_many_tasks(spark, monkeypatch):
+    rows = [("d1", i, "the cat the dog") for i in range(50)] + [("d2", 1, None)]
+    lines = spark.createDataFrame(rows, "doc_path string, line_no int, line string").coalesce(1)
+    monkeypatch.setattr(search_index, "BYTES_PER_TASK", 25)
+    found = word_postings(lines)
+    assert "hashpartitioning(doc_path" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 31), REPARTITION_BY_NUM" in plan
+    assert {(r.word, r.n, len(r.lines)) for r in found.collect()} == {("the", 100, 50), ("cat", 50, 50), ("dog", 50, 50)}
