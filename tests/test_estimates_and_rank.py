@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexlog.functions.numbers import java_double_string
 from lexlog.operators import sketches as K
@@ -81,6 +82,14 @@ def test_stationary_rank_matches_dense_solution(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
 
 
+def test_rank_settles_soon_in_parts_that_hardly_link(spark):
+    ring = lambda part: [(f"{part}{i}", f"{part}{(i * k + 1) % 20}", 1000) for i in range(20) for k in (1, 3, 7)]
+    edges = spark.createDataFrame(ring("a") + ring("b") + [("a0", "b0", 1)], "src string, dst string, w long")
+    nodes = edges.select(F.col("src").alias("node")).distinct()
+    scores = {r.node: r.score for r in stationary_rank(nodes, edges, max_rounds=40).collect()}
+    assert len(scores) == 40 and sum(scores.values()) == pytest.approx(1.0, abs=1e-9)
+
+
 def _days_of_requests(host, per_day, hour=10):
     """Made-up requests: ``per_day[i]`` of 100 bytes each on day i, all in one hour of the day."""
     return [(host, (day * 24 + hour) * 3_600_000_000 + i, 200, 100) for day, n in enumerate(per_day) for i in range(n)]
