@@ -11,8 +11,10 @@ with a probability below one in a million. Documents with the same shingles are
 Groups, not pairs, are the result, so the members of a band first meet a few pivots only: the
 most central member, others in changing orders, and, where a band still holds several groups,
 the most central member of another group. That joins most groups at little cost. Documents of bands that are then still
-split between groups are compared in full: every pair of different groups that has one of its rarest shingles in common is counted,
-and two similar documents always have.
+split between groups are compared in full: every pair of different groups that has one of its rarest shingles in common,
+and two similar documents always have. Many noisy copies of one text make very many such pairs, so pairs never become rows
+there: tasks compare the holders of a shingle by their sketches and return only which groups are alike. Alike groups form a
+crowd, and the documents of a crowd are counted against each other inside tasks, which return the links that join groups.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexlog.llm.graph import components
@@ -33,6 +35,8 @@ ORDERS = BANDS * BAND_ORDERS
 LEAST_AGREEING = 92  # of 160; similar pairs agree on 120, and five deviations below that is still above 92
 FRAGMENTS = 4
 PIVOT_ORDERS = 8
+PAIRED = 8  # crowds up to this size are compared as rows of pairs
+BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000  # what bounds the memory of a task that compares two blocks
 
 # The member that shares its bands with most others, as a rule the text that the others are edits of.
 CENTRAL = "max(struct(weight, -doc_id AS id))"
@@ -175,6 +179,97 @@ def rare_shingles(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.filter("place <= enough").select("band", "doc_id")
 
 
+def together(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Deals the rows of each key to parts (key, low, high) such that every two of them meet in one.
+
+    A key whose weights add up to no more than 1 is one part. Others are cut into blocks of about that weight, and a part holds two blocks.
+    """
+    large = rows.groupBy(key).agg(F.ceil(F.sum(weight)).alias("blocks")).filter("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = rows.join(F.broadcast(large), key, "left").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return met.select(*rows.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def whole_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``part``, cut anew so that no part goes across two batches."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        parts = batch["part"].to_numpy()
+        last = int(np.searchsorted(parts, parts[-1]))
+        if held and (last or held[0]["part"].iloc[0] != parts[0]):
+            yield pd.concat([*held, batch.iloc[:last]], ignore_index=True)
+            held = []
+        elif last:
+            yield batch.iloc[:last]
+        held.append(batch.iloc[last:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def alike_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b) of groups that connect all groups with members of one part whose sizes and sketches allow a link."""
+    for rows in whole_parts(batches):
+        part, group, size = (rows[c].to_numpy() for c in ("part", "group", "n_shingles"))
+        sketch = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8).reshape(-1, ORDERS)
+        crowd, found = group.copy(), []
+        left = np.arange(len(rows))
+        for step in range(1, len(rows)):
+            left = left[: np.searchsorted(left, len(rows) - step)]
+            left = left[part[left] == part[left + step]]
+            if not len(left):
+                break
+            a = left[crowd[left] != crowd[left + step]]
+            a = a[np.minimum(size[a], size[a + step]) * 100 >= np.maximum(size[a], size[a + step]) * SIMILARITY_PERCENT]
+            for i in a[(sketch[a] == sketch[a + step]).sum(axis=1) >= LEAST_AGREEING]:
+                if crowd[i] != crowd[i + step]:
+                    found.append((group[i], group[i + step]))
+                    crowd[crowd == crowd[i + step]] = crowd[i]
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def crowds(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(crowd, doc_id, group, n_shingles, n)``: the documents of bands whose groups may have links, and how many their crowd has."""
+    sketched = placed.join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    parts = together(sketched, "band", F.lit(1 / BLOCK_ROWS)).select(F.xxhash64("band", "low", "high").alias("part"), "group", "n_shingles", "sketch")
+    alike = parts.repartition("part").sortWithinPartitions("part").mapInPandas(alike_groups, "a long, b long")
+    crowd = components(alike).select(F.col("id").alias("group"), F.col("component").alias("crowd"))
+    held = placed.select("doc_id", "group").distinct().join(crowd, "group").join(classes.select("doc_id", "n_shingles"), "doc_id")
+    return stored(held.join(held.groupBy("crowd").agg(F.count("*").alias("n")), "crowd").select("crowd", "doc_id", "group", "n_shingles", "n"), "crowds")
+
+
+def joining_links(part: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join all groups of a part with similar documents, from its rows of document and fragment."""
+    part = part.sort_values("doc_id", ignore_index=True)
+    docs, first, row_doc = np.unique(part["doc_id"], return_index=True, return_inverse=True)
+    holder = np.repeat(row_doc, part["shingles"].map(len))
+    shingle = np.unique(np.concatenate(part["shingles"].to_list()), return_inverse=True)[1]
+    size = np.bincount(holder)
+    ends = np.cumsum(size)
+    group = np.unique(part["group"].to_numpy()[first], return_inverse=True)[1]
+    links = []
+    # Every pair of different groups has a member outside the largest one.
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        own = np.zeros(len(shingle), dtype=bool)
+        own[shingle[ends[i] - size[i] : ends[i]]] = True
+        shared = np.bincount(holder[own[shingle]], minlength=len(docs))
+        for j in np.flatnonzero(100 * shared >= SIMILARITY_PERCENT * (size + size[i] - shared)):
+            if group[i] != group[j]:
+                links.append((docs[i], docs[j]))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def crowd_links(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) that join the groups of each crowd, by the exact sizes of intersection and union."""
+    sets = fragments(docs, classes.select("doc_id", "s1").join(members.select("doc_id"), "doc_id"))
+    weight = F.greatest(F.lit(1 / BLOCK_ROWS), F.col("n_shingles") / BLOCK_SHINGLES)
+    parts = together(members.select("crowd", "doc_id", "group", "n_shingles"), "crowd", weight).join(stored(sets, "fragments"), "doc_id")
+    return parts.select("crowd", "low", "high", "doc_id", "group", "shingles").groupBy("crowd", "low", "high").applyInPandas(joining_links, "a long, b long")
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """The group of near copies that every document belongs to.
 
@@ -223,8 +318,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     crowd = between_groups(weighed, groups).select("doc_id").distinct()
     rare = rare_shingles(docs, classes.join(crowd, "doc_id"))
-    apart = stored(agreeing(split_pairs(rare, groups, tried.unionByName(retried)), classes), "pairs")
-    last = stored(similar(apart, docs, classes), "links")
+    alike = crowds(between_groups(rare, groups), classes)
+    few = alike.filter(F.col("n") <= PAIRED).select(F.col("crowd").alias("band"), "doc_id")
+    apart = stored(agreeing(split_pairs(few, groups, tried.unionByName(retried)), classes), "pairs")
+    last = stored(similar(apart, docs, classes).unionByName(crowd_links(docs, classes, alike.filter(F.col("n") > PAIRED))), "links")
     if last.take(1):
         groups = stored(components(links.unionByName(last)), "groups")
 

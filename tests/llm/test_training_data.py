@@ -225,6 +225,32 @@ def test_split_groups_are_compared_in_full(spark):
     assert sorted((r["a"], r["b"]) for r in found) == [(1, 4), (2, 3), (2, 4), (2, 9), (3, 9), (4, 9)]
 
 
+def test_large_split_groups_make_no_rows_of_pairs(spark, monkeypatch):
+    rng = random.Random(6)
+    base = prose(7, 200)
+    texts = []
+    for i in range(120):
+        # Few edits make copies of the base; more put a text just above or below the similarity to them.
+        words = list(base)
+        for k in rng.sample(range(0, 200, 5), 2 if i < 40 else rng.randint(5, 9)):
+            words[k] = f"new{i}x{k}"
+        texts.append(words)
+    sets = [{tuple(t[k : k + 5]) for k in range(196)} for t in texts]
+    group = list(range(120))
+    for a in range(120):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 20 < len(set(group)) < 110
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for rows in (near_copies.BLOCK_ROWS, 25):
+        monkeypatch.setattr(near_copies, "BLOCK_ROWS", rows)
+        with mock.patch.object(near_copies, "split_pairs", side_effect=near_copies.split_pairs) as split:
+            found = near_copies.near_copy_groups(docs).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+        assert near_copies.split_pairs(*split.call_args.args).count() <= near_copies.PAIRED * len(texts) / 2
+
+
 def test_toxicity_tolerates_gaps():
     insults = ["grumblax", "snorfel"]
     clean = [" ".join(prose(i, 60)) for i in range(300)]
