@@ -9,8 +9,9 @@ agree on one band of four first shingles are candidates. At the similarity asked
 with a probability below one in a million. Documents with the same shingles are one class from the start.
 
 Groups, not pairs, are the result, so the members of a band first meet a few pivots only: the
-most central member, others in changing orders, and, where a band still holds several groups,
-the most central member of another group. That joins most groups at little cost. Documents of bands that are then still
+most central member and others in changing orders. Of the pairs this makes, only the closest one of every document is counted,
+then the closest one that leads from each group to another. That joins most groups at little cost, however many copies of a text there are.
+Documents of bands that are then still
 split between groups are compared in full: every pair of different groups that has one of its rarest shingles in common,
 and two similar documents always have. Many noisy copies of one text make very many such pairs, so pairs never become rows
 there: tasks compare the holders of a shingle by their sketches and return only which groups are alike. Alike groups form a
@@ -40,7 +41,6 @@ BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000  # what bounds the memory of a tas
 
 # The member that shares its bands with most others, as a rule the text that the others are edits of.
 CENTRAL = "max(struct(weight, -doc_id AS id))"
-CENTRAL_OF_GROUP = "max(struct(weight, -doc_id AS id, group))"
 
 SIGNATURE = "doc_id long, n_shingles long, s1 long, s2 long, sketch binary, bands array<long>"
 
@@ -80,7 +80,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Adds both sizes to pairs (a, b) of class ids and drops those whose sketches agree too seldom."""
+    """Adds both sizes and ``agreed``, how often the sketches agree, to pairs (a, b) of class ids; drops those that agree too seldom."""
 
     @F.pandas_udf("int")
     def agree(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -95,11 +95,26 @@ def agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .filter(fits)
-        .filter(agree("sketch_a", "sketch_b") >= LEAST_AGREEING)
-        .select("a", "b", "n_a", "n_b")
+        .select("a", "b", "n_a", "n_b", agree("sketch_a", "sketch_b").alias("agreed"))
+        .filter(F.col("agreed") >= LEAST_AGREEING)
     )
 
 
+def closest(pairs: DataFrame, left: Column, right: Column) -> DataFrame:
+    """Of the pairs on either side of which ``left`` or ``right`` gives the same value, the one whose sketches agree most."""
+    sides = pairs.withColumn("side", F.explode(F.array(left, right)))
+    best = sides.groupBy("side").agg(F.max(F.struct("agreed", "a", "b", "n_a", "n_b")).alias("best"))
+    return best.select("best.*").distinct()
+
+
+def closest_of_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For every group the closest pair that leads to another one."""
+    side = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"group_{name}"))
+    placed = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    group_a, group_b = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
+    return closest(placed.filter(group_a != group_b), group_a, group_b)
+
+
 def fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the wanted documents (doc_id, s1), one row for each document and fragment of the global order."""
 
@@ -294,23 +309,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     weighed = stored(crowded.join(weights, "doc_id").select("band", "doc_id", "weight", "pivot"), "bands")
     central = weighed.groupBy("band").agg(F.expr(CENTRAL).alias("centre")).select("band", (-F.col("centre.id")).alias("pivot"))
     met = weighed.select("doc_id", "pivot").unionByName(weighed.drop("pivot").join(central, "band").select("doc_id", "pivot"))
-    tried = stored(agreeing(paired(met), classes), "pairs")
+    met = stored(agreeing(paired(met), classes), "pairs")
+    tried = stored(closest(met, F.col("a"), F.col("b")), "pairs")
     links = stored(similar(tried, docs, classes), "links")
     groups = stored(components(links), "groups")
-
-    # Bands that still hold several groups: every member meets the most central member of another group.
-    placed = stored(
-        weighed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", "weight", F.coalesce("component", "doc_id").alias("group")
-        ),
-        "bands",
-    )
-    top = placed.groupBy("band").agg(F.expr(CENTRAL_OF_GROUP).alias("top"), F.min("group").alias("low"), F.max("group").alias("high"))
-    mixed = stored(placed.join(top.filter("low < high").select("band", "top"), "band"), "bands")
-    second = mixed.filter(F.col("group") != F.col("top.group")).groupBy("band").agg(F.expr(CENTRAL_OF_GROUP).alias("second"))
-    pivot = F.when(F.col("group") == F.col("top.group"), F.col("second.id")).otherwise(F.col("top.id"))
-    left = paired(mixed.join(second, "band").select("doc_id", (-pivot).alias("pivot"))).join(tried.select("a", "b"), ["a", "b"], "left_anti")
-    retried = stored(agreeing(left, classes), "pairs")
+    retried = stored(closest_of_groups(met, groups), "pairs")
     more = stored(similar(retried, docs, classes), "links")
     if more.take(1):
         links = links.unionByName(more)

@@ -251,6 +251,16 @@ def test_large_split_groups_make_no_rows_of_pairs(spark, monkeypatch):
         assert near_copies.split_pairs(*split.call_args.args).count() <= near_copies.PAIRED * len(texts) / 2
 
 
+def test_many_near_copies_are_joined_by_few_counted_pairs(spark):
+    base = prose(8, 300)
+    edited = lambda i: [f"new{i}" if k == 2 * i else word for k, word in enumerate(base)]
+    docs = spark.createDataFrame([(i, " ".join(edited(i))) for i in range(150)], "doc_id long, text string")
+    with mock.patch.object(near_copies, "similar", side_effect=near_copies.similar) as counted:
+        found = near_copies.near_copy_groups(docs).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(call.args[0].count() for call in counted.call_args_list) <= 2 * 150
+
+
 def test_toxicity_tolerates_gaps():
     insults = ["grumblax", "snorfel"]
     clean = [" ".join(prose(i, 60)) for i in range(300)]
