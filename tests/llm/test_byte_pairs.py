@@ -64,3 +64,13 @@ def test_small_blocks_give_the_same_ids(spark, ranks, monkeypatch):
     whole = {r.doc_id: r.ids for r in byte_pairs.encode(docs, ranks).collect()}
     monkeypatch.setattr(byte_pairs, "UNITS_PER_BLOCK", 3)
     assert {r.doc_id: r.ids for r in byte_pairs.encode(docs, ranks).collect()} == whole
+
+
+def test_every_stretch_that_is_a_token_is_found(ranks):
+    words = [b"", b" thoredon", "Überß漢".encode(), b"a" * 40, b" thoredon"]
+    found = byte_pairs.TokenTree(ranks).tokens_of(words).to_pylist()
+    assert [f["size"] for f in found] == [len(w) for w in words]
+    for word, row in zip(words, found):
+        stretches = [(i, j) for i in range(len(word)) for j in range(i + 1, len(word) + 1)]
+        expected = sorted((ranks[word[i:j]], i + 1, j - i) for i, j in stretches if word[i:j] in ranks)
+        assert [(t["rank"], t["start"], t["n"]) for t in row["tokens"]] == expected
