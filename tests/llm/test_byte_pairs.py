@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -74,3 +75,12 @@ def test_every_stretch_that_is_a_token_is_found(ranks):
         stretches = [(i, j) for i in range(len(word)) for j in range(i + 1, len(word) + 1)]
         expected = sorted((ranks[word[i:j]], i + 1, j - i) for i, j in stretches if word[i:j] in ranks)
         assert [(t["rank"], t["start"], t["n"]) for t in row["tokens"]] == expected
+
+
+def test_no_row_holds_many_words(ranks):
+    """Spark keeps a row as a whole, with everything it makes of it."""
+    text = " ".join(f"considerable{i}" for i in range(12_000))
+    docs = pa.RecordBatch.from_pydict({"doc_id": ["1"], "text": [text]})
+    rows = [r.column("words") for r in byte_pairs.gather(iter([docs]), byte_pairs.TokenTree(ranks)) if r.column("words")[0].is_valid]
+    assert sum(len(words[0]) for words in rows) > 12_000
+    assert max(words.nbytes for words in rows) < 500_000
