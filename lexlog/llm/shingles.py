@@ -7,7 +7,7 @@ import xxhash
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 100_000
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

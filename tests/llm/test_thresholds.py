@@ -3,6 +3,7 @@
 import random
 
 from lexlog.llm import language_id, quality
+from lexlog.llm.shingles import WordHashes
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "s", "ra", "lo", "mi")]
 
@@ -33,3 +34,11 @@ def test_languages_are_learned_behind_a_header_that_all_texts_share(spark):
     known = language_id.learn_dictionaries(docs.filter("doc_id < 250"), docs_per_language=100)
     found = language_id.identify(docs.filter("doc_id >= 250"), known).collect()
     assert all(r["lang_best"] == r["lang"] for r in found)
+
+
+def test_remembered_words_stay_few():
+    hashes = WordHashes()
+    words = [f"word{i}" for i in range(150_000)]
+    found = hashes.of(" ".join(words))
+    assert len(hashes) <= 100_000
+    assert found[[0, -1]].tolist() == [*WordHashes().of("word0"), *WordHashes().of("word149999")]
