@@ -1,8 +1,9 @@
 """Models that are fitted on bounded samples behave alike at every size. All texts are made up."""
 
+import os
 import random
 
-from lexlog.llm import language_id, quality
+from lexlog.llm import language_id, packing, quality
 from lexlog.llm.shingles import WordHashes
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "s", "ra", "lo", "mi")]
@@ -42,3 +43,11 @@ def test_remembered_words_stay_few():
     found = hashes.of(" ".join(words))
     assert len(hashes) <= 100_000
     assert found[[0, -1]].tolist() == [*WordHashes().of("word0"), *WordHashes().of("word149999")]
+
+
+def test_encoded_words_stay_few():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = "abcdefghijklmnop"
+    for first in "qrst":
+        encoder.encode([" ".join(first + a + b + c + d for a in letters for b in letters for c in letters for d in letters)])
+    assert len(encoder.known) <= 170_000
