Search index: shuffle words once, straight to their place

Symptom: corpus_search_index shuffled far more than it read: every word went through one shuffle to be counted and, as a posting, through a second to be sorted.
Evidence: on 500,000 lines (0.03 GB), 370 MB were written to shuffles and 551 MB read; the postings were also computed twice, once only to find the ranges of the sorted files.
Fix: words go by range to the part of the index that will hold them, and are counted, sorted and stored there. The number of ranges follows the size of the text.
Effect: at 1 GB of input CPU 989 -> 750 s, shuffle 4.14 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 4891 -> 3327 s, shuffle 25.39 -> 13.86 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 6.57 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 302 -> 218 MB; with hot keys, at 1 GB of input CPU 956 -> 661 s, shuffle 4.14 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 84 MB.

@@ -13,34 +13,39 @@ from pyspark.sql import functions as F
 from lexlog.operators.words import tokenize
 
 FOLDERS = 32
-BYTES_PER_TASK = 4_000_000  # of text, whose words are counted in memory together
+ORDER = ("folder", "word", "doc_path")
+BYTES_PER_TASK = 4_000_000  # of text, whose lines one task splits into words
 
 
 def folder_of(word: Column, folders: int) -> Column:
     return F.pmod(F.crc32(word.cast("binary")), F.lit(folders)).cast("int")
 
 
-def word_postings(lines: DataFrame) -> DataFrame:
+def word_postings(lines: DataFrame, folders: int = FOLDERS) -> DataFrame:
     """``(word, doc_path, n, lines)``: occurrences of each word in each document, and the numbers of the lines holding it.
 
     Text is stored compactly, and one file split can hold many millions of words. So lines are first dealt to as many tasks
-    as their size calls for. Each line is whole in one task, which counts its words without another shuffle.
+    as their size calls for. Their words then go straight to their place in an index of ``folders`` folders and are
+    counted there, so storing the postings takes no further shuffle. The ranges also split by document, so the postings of
+    a word that nearly every document holds are made and written by several tasks. Postings take more memory than
+    their text, hence twice as many ranges.
     """
     size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
-    lines = lines.repartition(size // BYTES_PER_TASK + 1, "doc_path", "line_no")
-    per_line = tokenize(lines, keep=["doc_path", "line_no"]).groupBy("word", "doc_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("word", "doc_path").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+    tasks = size // BYTES_PER_TASK + 1
+    words = tokenize(lines.repartition(tasks, "doc_path", "line_no"), keep=["doc_path", "line_no"])
+    placed = words.withColumn("folder", folder_of(F.col("word"), folders)).repartitionByRange(2 * tasks, *ORDER)
+    found = placed.groupBy(*ORDER).agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("line_no")).alias("lines"))
+    return found.drop("folder")
 
 
 def write_index(postings: DataFrame, path: str, folders: int = FOLDERS) -> None:
     """Stores postings for lookups by word; fails if ``path`` exists.
 
-    The ranges also split by document, so the postings of a word that nearly every document
-    holds are written by several tasks.
+    Every task writes the postings that it holds, so they should come from ``word_postings`` with the same ``folders``.
+    Others are stored as well, but in more and smaller files.
     """
     placed = postings.withColumn("folder", folder_of(F.col("word"), folders))
-    order = ["folder", "word", "doc_path"]
-    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("folder").parquet(path)
+    placed.sortWithinPartitions(*ORDER).write.partitionBy("folder").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

@@ -115,3 +115,18 @@ def test_large_texts_are_counted_by_many_tasks(spark, monkeypatch):
     found = word_postings(lines)
     assert "hashpartitioning(doc_path" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 31), REPARTITION_BY_NUM" in plan
     assert {(r.word, r.n, len(r.lines)) for r in found.collect()} == {("the", 100, 50), ("cat", 50, 50), ("dog", 50, 50)}
+
+
+def test_words_are_shuffled_once_on_their_way_into_the_index(spark, tmp_path, monkeypatch):
+    rows = [("d1", 2, "a b a"), ("d1", 2, "a"), ("d1", None, "a"), (None, 1, "b b"), ("d2", 1, ""), ("d2", 3, None), ("d2", 10, "c"), ("d2", 9, "c")]
+    rows += [(f"many{i}", 1, "a") for i in range(200)]
+    monkeypatch.setattr(search_index, "BYTES_PER_TASK", 50)
+    postings = word_postings(spark.createDataFrame(rows, "doc_path string, line_no int, line string"))
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "rangepartitioning(folder" in plan
+    held = [len(task) for task in postings.where("word = 'a'").rdd.glom().collect()]
+    assert sum(held) == 201 and max(held) < 100  # a word that most documents hold is not left to one task
+    write_index(postings, path := str(tmp_path / "index"))
+    found = {(r.word, r.doc_path): (r.n, r.lines) for r in read_index(spark, path).where("doc_path is null or doc_path not like 'many%'").collect()}
+    assert found == {("a", "d1"): (4, [2]), ("b", "d1"): (1, [2]), ("b", None): (2, [1]), ("c", "d2"): (2, [9, 10])}
+    assert word_postings(spark.createDataFrame([], "doc_path string, line_no int, line string")).collect() == []
