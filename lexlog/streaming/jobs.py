@@ -220,12 +220,9 @@ def start_error_recovery(lines: DataFrame, output: str, checkpoint: str, availab
     carry take no part, so with lines read in the order of their arrival none comes later than twice that behind
     the newest. The watermark allows for it, and rows that nothing can match any more leave the state.
     """
-    fields = parse_request_fields(lines.where("ingested_at is not null"), keep=("log_id", "ingested_at"), with_micros=True)
-    off = F.abs(ntz_micros("ingested_at") - F.col("event_us"))
-    timed = fields.where(F.col("path").isNotNull() & (off <= CLOCK_DAYS * MICROS_PER_DAY))
     lateness = f"{2 * CLOCK_DAYS} days"
-    failures = timed.where("status between 500 and 599").select("log_id", "host", "path", F.col("event_time").alias("failed_at"))
-    successes = timed.where("status = 200").select(
+    failures = _timed_requests(lines, "status between 500 and 599").select("log_id", "host", "path", F.col("event_time").alias("failed_at"))
+    successes = _timed_requests(lines, "status = 200").select(
         F.col("host").alias("again_host"), F.col("path").alias("again_path"), F.col("event_time").alias("recovered_at")
     )
     # A client's successes on a path within one second count once, so a busy pair adds at most 3,600 rows an hour.
@@ -237,6 +234,17 @@ def start_error_recovery(lines: DataFrame, output: str, checkpoint: str, availab
     return _start(writer, available_now)
 
 
+def _timed_requests(lines: DataFrame, status: str) -> DataFrame:
+    """Requests with a path and the given status that arrived within ``CLOCK_DAYS`` of the time that they carry.
+
+    Both sides of the match parse every line. The status is checked first, since it costs little to read and the event time
+    much; so the few failures are found without the times of all other requests.
+    """
+    fields = parse_request_fields(lines.where("ingested_at is not null"), keep=("log_id", "ingested_at"), with_micros=True)
+    off = F.abs(ntz_micros("ingested_at") - F.col("event_us"))
+    return fields.where(status).where(F.col("path").isNotNull() & (off <= CLOCK_DAYS * MICROS_PER_DAY))
+
+
 def _first_matches(batch: DataFrame) -> dict[str, DataFrame]:
     return {"recovered": batch.groupBy("log_id", "host", "path", "failed_at").agg(F.min("recovered_at").alias("recovered_at"))}
 

@@ -149,3 +149,19 @@ def test_error_recovery_is_the_same_in_any_batches_and_after_a_restart(spark, tm
             S.run_available(S.start_error_recovery(S.read_arrivals(spark, arrivals, "access_lines", files_per_batch), out, ck))
         found = S.error_recovery_table(spark, out).collect()
         assert sorted((r.log_id, (r.recovered_at.replace(tzinfo=None) - start).total_seconds() / 60) for r in found) == expected
+
+
+def test_event_times_are_read_only_for_requests_with_the_status_asked_for(spark):
+    good = 'a - - [05/Oct/2026:10:00:00 +0000] "GET /x HTTP/1.1" 503 5'
+    near, far = dt.datetime(2026, 10, 8, 10), dt.datetime(2026, 10, 8, 10, 0, 1)
+    lines = [
+        (near, good), (near, good), (far, good), (None, good), (near, None), (near, ""), (near, good.replace(" 503", " 200")),
+        (near, good.replace('"GET', "GET")), (near, good.replace("Oct", "Okt")), (near, good.replace("503", "-")),
+    ]  # all made up for the test, some of them damaged
+    rows = spark.createDataFrame([(i, "edge-a/x", i, *line) for i, line in enumerate(lines)], ACCESS_LINES_SCHEMA)
+    failures = S._timed_requests(rows, "status between 500 and 599")
+    assert sorted((r.log_id, r.host, r.path) for r in failures.collect()) == [(0, "a", "/x"), (1, "a", "/x")]
+    assert [r.log_id for r in S._timed_requests(rows, "status = 200").collect()] == [6]
+    plan = failures._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line and "make_timestamp" in line)
+    assert condition.index(">= 500") < condition.index("make_timestamp")
